@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _INTEGRAL_KINDS = "^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\\([0-9]+,0\\))$"
@@ -50,23 +50,39 @@ def field(v: Column, path: str) -> Column:
     return F.variant_get(v, path, "variant")
 
 
-def present(f: Column) -> Column:
-    """True when the field exists and is not JSON null."""
-    return f.isNotNull() & ~F.is_variant_null(f)
+def extract_fields(df: DataFrame, v: str, paths: dict[str, str], objects: tuple[str, ...] = ()) -> DataFrame:
+    """Add, per named path, the field (``_f_``), its kind (``_k_``) and its text (``_t_``).
 
+    Fields named in ``objects`` are expected to hold objects and get no text,
+    so whole objects are never written out as JSON per record.
 
-def _kind(f: Column) -> Column:
-    return F.schema_of_variant(f)
+    Each is computed once per record in its own projection; the conversions
+    below then read plain columns.  Catalyst does not merge these projections
+    back, since that would repeat the non-trivial expressions.
+    """
+    fields = df.select("*", *[field(F.col(v), p).alias(f"_f_{n}") for n, p in paths.items()])
+    return fields.select(
+        "*",
+        *[F.schema_of_variant(F.col(f"_f_{n}")).alias(f"_k_{n}") for n in paths],
+        *[
+            F.try_variant_get(F.col(f"_f_{n}"), "$", "string").alias(f"_t_{n}")
+            for n in paths
+            if n not in objects
+        ],
+    )
+
+
+def _cols(name: str) -> tuple[Column, Column, Column]:
+    return F.col(f"_f_{name}"), F.col(f"_k_{name}"), F.col(f"_t_{name}")
 
 
-def _as_text(f: Column) -> Column:
-    return F.try_variant_get(f, "$", "string")
+def _present(kind: Column) -> Column:
+    return kind.isNotNull() & (kind != "VOID")
 
 
-def to_integer(f: Column, sql_type: str = "int") -> Converted:
-    """Lenient integer of ``sql_type`` (``int`` or ``bigint``)."""
-    kind = _kind(f)
-    text = _as_text(f)
+def to_integer(name: str, sql_type: str = "int") -> Converted:
+    """Lenient integer of ``sql_type`` (``int`` or ``bigint``) from extracted field ``name``."""
+    f, kind, text = _cols(name)
     from_text = F.when(
         text.rlike(_NUMERIC_TEXT),
         F.regexp_extract(text, "^[+-]?[0-9]+", 0).try_cast(sql_type),
@@ -74,34 +90,33 @@ def to_integer(f: Column, sql_type: str = "int") -> Converted:
     value = F.when(kind == "STRING", from_text).when(
         kind.rlike(_NUMBER_KINDS), F.try_variant_get(f, "$", sql_type)
     )
-    return Converted(value, present(f) & value.isNull())
+    return Converted(value, _present(kind) & value.isNull())
 
 
-def to_boolean(f: Column) -> Converted:
-    """Lenient boolean."""
-    kind = _kind(f)
-    text = _as_text(f)
+def to_boolean(name: str) -> Converted:
+    """Lenient boolean from extracted field ``name``."""
+    f, kind, text = _cols(name)
     value = (
-        F.when(kind == "BOOLEAN", F.try_variant_get(f, "$", "boolean"))
+        F.when(kind == "BOOLEAN", text == "true")
         .when(kind.rlike(_INTEGRAL_KINDS), F.try_variant_get(f, "$", "decimal(38,0)") != 0)
         .when((kind == "STRING") & (text == "true"), F.lit(True))
         .when((kind == "STRING") & (text == "false"), F.lit(False))
     )
-    return Converted(value, present(f) & value.isNull())
+    return Converted(value, _present(kind) & value.isNull())
 
 
-def to_text(f: Column) -> Converted:
-    """Lenient string: any scalar as text; objects and arrays cannot convert."""
-    kind = _kind(f)
-    value = F.when(kind.rlike(_SCALAR_KINDS), _as_text(f))
-    return Converted(value, present(f) & value.isNull())
+def to_text(name: str) -> Converted:
+    """Lenient string from extracted field ``name``: any scalar as text."""
+    _, kind, text = _cols(name)
+    value = F.when(kind.rlike(_SCALAR_KINDS), text)
+    return Converted(value, _present(kind) & value.isNull())
 
 
-def object_present(f: Column) -> Converted:
-    """Presence of a nested object; a non-object scalar or array is bad."""
-    kind = _kind(f)
-    is_object = present(f) & kind.startswith("OBJECT")
-    return Converted(is_object, present(f) & ~kind.startswith("OBJECT"))
+def object_present(name: str) -> Converted:
+    """Presence of nested object ``name``; a scalar or array in its place is bad."""
+    kind = F.col(f"_k_{name}")
+    is_object = kind.startswith("OBJECT")
+    return Converted(_present(kind) & is_object, _present(kind) & ~is_object)
 
 
 def unknown_fields(obj: Column, known: list[str], prefix: str = "") -> Column:

@@ -25,17 +25,46 @@ MALFORMED = "malformed_json"
 BAD_TYPE = "bad_type"
 
 
-def _decode(v: Column, converted: dict[str, J.Converted], flags: dict[str, J.Converted], unknown: Column):
-    """Columns for a decoded envelope: error first, then fields nulled on error."""
-    bad = F.lit(False)
-    for c in list(converted.values()) + list(flags.values()):
-        bad = bad | F.coalesce(c.bad, F.lit(False))
-    error = F.when(v.isNull(), F.lit(MALFORMED)).when(bad, F.lit(BAD_TYPE))
-    cols = {name: F.when(error.isNull(), c.value) for name, c in converted.items()}
-    cols.update({name: F.when(error.isNull(), c.value) for name, c in flags.items()})
-    cols["unknown"] = F.when(error.isNull(), unknown)
-    cols["error"] = error
-    return cols
+def _decode(
+    parsed: DataFrame,
+    keep: list[Column],
+    converted: dict[str, J.Converted],
+    flags: dict[str, J.Converted],
+    unknown: Column,
+) -> DataFrame:
+    """Decoded columns, computed in stages so each conversion runs once per record.
+
+    Stage one converts every field and notes whether it was bad; stage two
+    derives ``error``; stage three nulls the decoded columns of records with
+    an error.  Catalyst keeps the stages apart rather than repeat the
+    conversions inside every output column.
+    """
+    fields = {**converted, **flags}
+    keep_names = ["key", "value", "seq", "ts_ms"]
+    staged = parsed.select(
+        *keep,
+        *[c.value.alias(n) for n, c in fields.items()],
+        *[F.coalesce(c.bad, F.lit(False)).alias(f"_bad_{n}") for n, c in fields.items()],
+        unknown.alias("unknown"),
+        F.col("_v").isNull().alias("_malformed"),
+    )
+    any_bad = F.lit(False)
+    for n in fields:
+        any_bad = any_bad | F.col(f"_bad_{n}")
+    error = F.when(F.col("_malformed"), F.lit(MALFORMED)).when(any_bad, F.lit(BAD_TYPE))
+    with_error = staged.select(*keep_names, *fields, "unknown", error.alias("error"))
+    ok = F.col("error").isNull()
+    return with_error.select(
+        *keep_names, *[F.when(ok, F.col(n)).alias(n) for n in [*fields, "unknown"]], "error"
+    )
+
+
+SHOT_PATHS = {
+    "ts": "$.ts", "cluster": "$.cluster", "data": "$.data", "game": "$.data.game",
+    "match": "$.data.match", "attacker": "$.data.attacker", "scoreDelta": "$.data.scoreDelta",
+    "destroyed": "$.data.destroyed", "hit": "$.data.hit", "origin": "$.data.origin",
+    "x": "$.data.origin.x", "y": "$.data.origin.y",
+}
 
 
 def decode_shot_values(log: DataFrame) -> DataFrame:
@@ -45,29 +74,26 @@ def decode_shot_values(log: DataFrame) -> DataFrame:
     ``has_data``, ``has_origin``, ``unknown`` and ``error``.
     """
     parsed = log.filter(F.col("value").isNotNull()).withColumn("_v", J.parse_object(F.col("value")))
-    v = F.col("_v")
-    data = J.field(v, "$.data")
-    origin = J.field(v, "$.data.origin")
+    parsed = J.extract_fields(parsed, "_v", SHOT_PATHS, objects=("data", "origin"))
     converted = {
-        "envelope_ts": J.to_integer(J.field(v, "$.ts"), "bigint"),
-        "cluster": J.to_text(J.field(v, "$.cluster")),
-        "game": J.to_text(J.field(v, "$.data.game")),
-        "match_id": J.to_text(J.field(v, "$.data.match")),
-        "attacker": J.to_text(J.field(v, "$.data.attacker")),
-        "score_delta": J.to_integer(J.field(v, "$.data.scoreDelta")),
-        "destroyed": J.to_text(J.field(v, "$.data.destroyed")),
-        "hit": J.to_boolean(J.field(v, "$.data.hit")),
-        "x": J.to_integer(J.field(v, "$.data.origin.x")),
-        "y": J.to_integer(J.field(v, "$.data.origin.y")),
+        "envelope_ts": J.to_integer("ts", "bigint"),
+        "cluster": J.to_text("cluster"),
+        "game": J.to_text("game"),
+        "match_id": J.to_text("match"),
+        "attacker": J.to_text("attacker"),
+        "score_delta": J.to_integer("scoreDelta"),
+        "destroyed": J.to_text("destroyed"),
+        "hit": J.to_boolean("hit"),
+        "x": J.to_integer("x"),
+        "y": J.to_integer("y"),
     }
-    flags = {"has_data": J.object_present(data), "has_origin": J.object_present(origin)}
+    flags = {"has_data": J.object_present("data"), "has_origin": J.object_present("origin")}
     unknown = F.map_concat(
-        J.unknown_fields(v, SHOT_ENVELOPE_FIELDS),
-        J.unknown_fields(data, SHOT_DATA_FIELDS, "data."),
-        J.unknown_fields(origin, SHOT_ORIGIN_FIELDS, "data.origin."),
+        J.unknown_fields(F.col("_v"), SHOT_ENVELOPE_FIELDS),
+        J.unknown_fields(F.col("_f_data"), SHOT_DATA_FIELDS, "data."),
+        J.unknown_fields(F.col("_f_origin"), SHOT_ORIGIN_FIELDS, "data.origin."),
     )
-    cols = _decode(v, converted, flags, unknown)
-    return parsed.select("key", "value", "seq", "ts_ms", *[c.alias(n) for n, c in cols.items()])
+    return _decode(parsed, [F.col(c) for c in ("key", "value", "seq", "ts_ms")], converted, flags, unknown)
 
 
 SHOT_COLUMNS = [
@@ -81,6 +107,12 @@ def decode_shots(shot_log: DataFrame) -> DataFrame:
     return decode_shot_values(shot_log).select(*SHOT_COLUMNS).dropDuplicates(["seq"])
 
 
+PLAYER_PATHS = {
+    "ts": "$.ts", "cluster": "$.cluster", "data": "$.data", "uuid": "$.data.uuid",
+    "username": "$.data.username", "human": "$.data.human",
+}
+
+
 def decode_player_values(log: DataFrame) -> DataFrame:
     """Decode every player record; a null value is a delete marker.
 
@@ -89,25 +121,26 @@ def decode_player_values(log: DataFrame) -> DataFrame:
     the raw value, so a record that fails to parse never looks like a delete.
     """
     parsed = log.withColumn("_v", J.parse_object(F.col("value")))
-    v = F.col("_v")
-    data = J.field(v, "$.data")
+    parsed = J.extract_fields(parsed, "_v", PLAYER_PATHS, objects=("data",))
     converted = {
-        "envelope_ts": J.to_integer(J.field(v, "$.ts"), "bigint"),
-        "cluster": J.to_text(J.field(v, "$.cluster")),
-        "uuid": J.to_text(J.field(v, "$.data.uuid")),
-        "username": J.to_text(J.field(v, "$.data.username")),
-        "human": J.to_boolean(J.field(v, "$.data.human")),
+        "envelope_ts": J.to_integer("ts", "bigint"),
+        "cluster": J.to_text("cluster"),
+        "uuid": J.to_text("uuid"),
+        "username": J.to_text("username"),
+        "human": J.to_boolean("human"),
     }
-    flags = {"has_data": J.object_present(data)}
+    flags = {"has_data": J.object_present("data")}
     unknown = F.map_concat(
-        J.unknown_fields(v, SHOT_ENVELOPE_FIELDS),
-        J.unknown_fields(data, PLAYER_DATA_FIELDS, "data."),
+        J.unknown_fields(F.col("_v"), SHOT_ENVELOPE_FIELDS),
+        J.unknown_fields(F.col("_f_data"), PLAYER_DATA_FIELDS, "data."),
     )
-    cols = _decode(v, converted, flags, unknown)
+    decoded = _decode(parsed, [F.col(c) for c in ("key", "value", "seq", "ts_ms")], converted, flags, unknown)
     is_delete = F.col("value").isNull()
-    out = {"deleted": is_delete}
-    out.update({n: F.when(~is_delete, c) for n, c in cols.items()})
-    return parsed.select("key", "value", "seq", "ts_ms", *[c.alias(n) for n, c in out.items()])
+    fields = [c for c in decoded.columns if c not in ("key", "value", "seq", "ts_ms")]
+    return decoded.select(
+        "key", "value", "seq", "ts_ms", is_delete.alias("deleted"),
+        *[F.when(~is_delete, F.col(n)).alias(n) for n in fields],
+    )
 
 
 PLAYER_COLUMNS = [

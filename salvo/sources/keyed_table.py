@@ -1,0 +1,97 @@
+"""A keyed parquet table that jobs upsert into, one numbered version at a time.
+
+Each merge writes only the rows of the keys it touches to ``rows/version=N``
+and then a commit marker ``_commits/version=N`` naming the increment or
+micro-batch it came from.  Readers take, per key, the row of the newest
+committed version, so untouched keys keep their rows and a half-written
+version is never seen.  Re-merging a committed tag is a no-op, and retrying
+an uncommitted version overwrites it, which makes merges idempotent.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_COMMIT_SCHEMA = T.StructType([T.StructField("tag", T.StringType())])
+_COMMIT_READ_SCHEMA = T.StructType(
+    [T.StructField("tag", T.StringType()), T.StructField("version", T.LongType())]
+)
+
+
+class KeyedTable:
+    """Rows keyed by ``keys``; the newest committed version of each key wins."""
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str]):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.keys = list(keys)
+
+    @property
+    def rows_path(self) -> str:
+        return f"{self.root}/rows"
+
+    @property
+    def commits_path(self) -> str:
+        return f"{self.root}/_commits"
+
+    def commits(self) -> dict[str, int]:
+        """Committed tag -> version.  Small: one entry per merge."""
+        try:
+            marks = self.spark.read.schema(_COMMIT_READ_SCHEMA).json(self.commits_path)
+            rows = marks.select("tag", "version").collect()
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" in str(err):
+                return {}
+            raise
+        return {r["tag"]: int(r["version"]) for r in rows}
+
+    def has(self, tag: str) -> bool:
+        return str(tag) in self.commits()
+
+    def versions(self) -> list[int]:
+        return sorted(self.commits().values())
+
+    def all_rows(self) -> DataFrame | None:
+        """Rows of every committed version, with their ``version``; None before the first commit."""
+        versions = self.versions()
+        if not versions:
+            return None
+        rows = self.spark.read.parquet(self.rows_path)
+        return rows.filter(F.col("version").isin(versions))
+
+    def current(self) -> DataFrame | None:
+        """The newest committed row of each key (``version`` dropped)."""
+        rows = self.all_rows()
+        if rows is None:
+            return None
+        w = Window.partitionBy(*self.keys).orderBy(F.col("version").desc())
+        latest = rows.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1)
+        return latest.drop("_rank", "version")
+
+    def current_for(self, touched: DataFrame) -> DataFrame | None:
+        """Current rows of the keys in ``touched`` only (a semi-join on the keys)."""
+        cur = self.current()
+        if cur is None:
+            return None
+        return cur.join(touched.select(*self.keys).distinct(), self.keys, "left_semi")
+
+    def commit(self, rows: DataFrame, tag: str) -> int:
+        """Write ``rows`` as a new version tagged ``tag``; nothing when ``tag`` is committed."""
+        tag = str(tag)
+        commits = self.commits()
+        if tag in commits:
+            return commits[tag]
+        version = max(commits.values(), default=0) + 1
+        rows.write.mode("overwrite").parquet(f"{self.rows_path}/version={version}")
+        marker = self.spark.createDataFrame([(tag,)], _COMMIT_SCHEMA)
+        marker.coalesce(1).write.mode("overwrite").json(f"{self.commits_path}/version={version}")
+        return version
+
+    def commit_at(self, rows: DataFrame, version: int, tag: str | None = None) -> None:
+        """Write ``rows`` as version ``version`` (a micro-batch id); a retry overwrites it."""
+        rows.write.mode("overwrite").parquet(f"{self.rows_path}/version={version}")
+        marker = self.spark.createDataFrame([(str(tag if tag is not None else version),)], _COMMIT_SCHEMA)
+        marker.coalesce(1).write.mode("overwrite").json(f"{self.commits_path}/version={version}")

@@ -33,9 +33,26 @@ def read_log(
     """
     reader = spark.readStream if streaming else spark.read
     reader = reader.format(fmt).schema(LOG_SCHEMA)
+    if streaming and path.rstrip("/").endswith(f".{fmt}"):
+        # A stream over a single file: partition discovery needs a folder.
+        reader = reader.option("basePath", path.rstrip("/").rsplit("/", 1)[0])
     if options:
         reader = reader.options(**options)
-    return reader.load(path)
+    df = reader.load(path)
+    return df if streaming else spread(df)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster when it yields fewer splits than there are cores.
+
+    Decoding is CPU-heavy and runs where the scan runs.  A log stored as a
+    few large row groups would otherwise decode on a few cores; large logs
+    already yield many splits and are left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
 
 
 def read_kafka_log(
