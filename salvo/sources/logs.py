@@ -34,8 +34,11 @@ def read_log(
     reader = spark.readStream if streaming else spark.read
     reader = reader.format(fmt).schema(LOG_SCHEMA)
     if streaming and path.rstrip("/").endswith(f".{fmt}"):
-        # A stream over a single file: partition discovery needs a folder.
-        reader = reader.option("basePath", path.rstrip("/").rsplit("/", 1)[0])
+        # The file source treats a plain path as the folder to discover
+        # partitions in, which fails for a single file; a glob matching just
+        # that file (its last character as a class) lists it as a file.
+        path = path.rstrip("/")
+        path = f"{path[:-1]}[{path[-1]}]"
     if options:
         reader = reader.options(**options)
     df = reader.load(path)
