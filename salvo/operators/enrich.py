@@ -30,12 +30,24 @@ LINE_LOG_COLUMNS = ["key", "value", "seq", "ts_ms"]
 _SHOT_FIELDS = ["key", "seq", "ts_ms", "game", "attacker", "hit", "x", "y", "has_origin"]
 
 
-def readable_shots(shot_log: DataFrame, keep_value: bool = False) -> DataFrame:
+DECODED_SHOT_FIELDS = _SHOT_FIELDS + ["value", "error", "has_data"]
+
+
+def decoded_shots(shot_log: DataFrame) -> DataFrame:
+    """The shot columns enrichment and validation need, decoded, one row per seq.
+
+    Copies are dropped before any filter on decoded columns: the aggregate
+    keeps such filters from being pushed into the scan, where they would
+    inline the whole decoding a second time.  Jobs that use the result
+    several times persist it, so each record is decoded once.
+    """
+    return decode_shot_values(shot_log).select(*DECODED_SHOT_FIELDS).dropDuplicates(["seq"])
+
+
+def readable_shots(shot_log: DataFrame, keep_value: bool = False, decoded: DataFrame | None = None) -> DataFrame:
     """Shots with a key that decode without error and have ``data``; one per seq."""
     cols = _SHOT_FIELDS + (["value"] if keep_value else [])
-    # Dedupe before filtering: the aggregate keeps the filter on decoded
-    # columns from being pushed into the scan, where it would decode again.
-    shots = decode_shot_values(shot_log).select(*cols, "error", "has_data").dropDuplicates(["seq"])
+    shots = decoded if decoded is not None else decoded_shots(shot_log)
     readable = F.col("key").isNotNull() & F.col("error").isNull() & F.col("has_data")
     return shots.filter(readable).select(*cols).withColumn(
         "player_key", player_key(F.col("game"), F.col("attacker"))
@@ -106,14 +118,14 @@ def _enriched(joined: DataFrame, prefix: str) -> DataFrame:
     return joined.filter(ok).select(*enriched_columns(prefix), "player_key")
 
 
-def enrich_shots_asof(shot_log: DataFrame, player_log: DataFrame) -> DataFrame:
+def enrich_shots_asof(shot_log: DataFrame, player_log: DataFrame, decoded: DataFrame | None = None) -> DataFrame:
     """Shots joined to the player version current when they were fired."""
-    return _enriched(match_asof(readable_shots(shot_log), player_log), "p_")
+    return _enriched(match_asof(readable_shots(shot_log, decoded=decoded), player_log), "p_")
 
 
-def enrich_shots_snapshot(shot_log: DataFrame, player_log: DataFrame) -> DataFrame:
+def enrich_shots_snapshot(shot_log: DataFrame, player_log: DataFrame, decoded: DataFrame | None = None) -> DataFrame:
     """Shots joined to today's version of their player."""
-    return _enriched(match_snapshot(readable_shots(shot_log), player_log), "s_")
+    return _enriched(match_snapshot(readable_shots(shot_log, decoded=decoded), player_log), "s_")
 
 
 def to_lines(enriched: DataFrame) -> DataFrame:
@@ -122,30 +134,29 @@ def to_lines(enriched: DataFrame) -> DataFrame:
     return enriched.select("key", value.alias("value"), "seq", "ts_ms")
 
 
-def shot_lines_asof(shot_log: DataFrame, player_log: DataFrame) -> DataFrame:
+def shot_lines_asof(shot_log: DataFrame, player_log: DataFrame, decoded: DataFrame | None = None) -> DataFrame:
     """The enriched shot log a live enricher writes: ``side:result:cell:name`` per shot."""
-    return to_lines(enrich_shots_asof(shot_log, player_log))
+    return to_lines(enrich_shots_asof(shot_log, player_log, decoded))
 
 
-def shot_lines_snapshot(shot_log: DataFrame, player_log: DataFrame) -> DataFrame:
+def shot_lines_snapshot(shot_log: DataFrame, player_log: DataFrame, decoded: DataFrame | None = None) -> DataFrame:
     """The enriched shot log of a rerun where every player is loaded before the first shot."""
-    return to_lines(enrich_shots_snapshot(shot_log, player_log))
+    return to_lines(enrich_shots_snapshot(shot_log, player_log, decoded))
 
 
-def rejected_shots(shot_log: DataFrame, player_log: DataFrame) -> DataFrame:
+def rejected_shots(shot_log: DataFrame, player_log: DataFrame, decoded: DataFrame | None = None) -> DataFrame:
     """Shot records the enricher cannot process, with the first reason that applies.
 
     Undecodable records and records without ``data`` are rejected outright;
     the remaining checks apply only to shots that match a player as of their
     time.  Records with a null key or value are not listed.
     """
-    decoded = decode_shot_values(shot_log).select(
-        "key", "seq", "ts_ms", "value", "error", "has_data"
-    ).dropDuplicates(["seq"])
+    if decoded is None:
+        decoded = decoded_shots(shot_log)
     early = decoded.filter(
         F.col("key").isNotNull() & (F.col("error").isNotNull() | ~F.col("has_data"))
     ).select("key", "seq", "ts_ms", "value", F.coalesce(F.col("error"), F.lit("no_data")).alias("reason"))
-    joined = match_asof(readable_shots(shot_log, keep_value=True), player_log)
+    joined = match_asof(readable_shots(shot_log, keep_value=True, decoded=decoded), player_log)
     late = joined.select("key", "seq", "ts_ms", "value", reject_reason("p_").alias("reason")).filter(
         F.col("reason").isNotNull()
     )

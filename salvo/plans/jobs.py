@@ -9,11 +9,12 @@ pipeline's intermediate log does.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salvo.operators.distribution import distribution_batch
-from salvo.operators.enrich import rejected_shots, shot_lines_asof, shot_lines_snapshot
+from salvo.operators.enrich import decoded_shots, rejected_shots, shot_lines_asof, shot_lines_snapshot
 from salvo.operators.players import HISTORY_COLUMNS, LATEST_PLAYER_COLUMNS, latest_players, player_history
 from salvo.operators.replays import replay_batch
 from salvo.operators.validate import rejected_lines, validate_player_log
@@ -39,10 +40,16 @@ def shot_enricher(
     """
     shots = read_log(spark, shot_path)
     players = read_log(spark, player_path)
-    lines = shot_lines_snapshot(shots, players) if reprocess else shot_lines_asof(shots, players)
-    rejected_shots(shots, players).write.mode("overwrite").parquet(f"{out_dir}/quarantine/shots")
+    # Decoded once, spilled to disk when memory is short, and used by both
+    # the enriched log and the quarantine.
+    decoded = decoded_shots(shots).persist(StorageLevel.MEMORY_AND_DISK)
+    enrich_lines = shot_lines_snapshot if reprocess else shot_lines_asof
+    lines = enrich_lines(shots, players, decoded)
+    rejected_shots(shots, players, decoded).write.mode("overwrite").parquet(f"{out_dir}/quarantine/shots")
     validate_player_log(players).write.mode("overwrite").parquet(f"{out_dir}/quarantine/players")
-    return write_table(lines.select("key", "value", "seq", "ts_ms"), f"{out_dir}/enriched")
+    stored = write_table(lines.select("key", "value", "seq", "ts_ms"), f"{out_dir}/enriched")
+    decoded.unpersist()
+    return stored
 
 
 def distribution_job(spark: SparkSession, lines_path: str, out_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from salvo.operators.enrich import rejected_shots, shot_lines_asof
+from salvo.operators.enrich import decoded_shots, rejected_shots, shot_lines_asof
 from salvo.operators.validate import validate_player_log
 from salvo.plans import increments
 from salvo.sources.logs import read_log
@@ -106,10 +106,14 @@ def start_shot_enricher(
         new_players.write.mode("overwrite").parquet(f"{root}/players/batch={batch_id}")
         known = session.read.parquet(f"{root}/players").filter(F.col("batch") <= batch_id).select(*log_cols)
         new_shots = batch.filter(F.col("log") == "shot").select(*log_cols)
-        shot_lines_asof(new_shots, known).write.mode("overwrite").parquet(f"{root}/enriched/batch={batch_id}")
-        rejected_shots(new_shots, known).write.mode("overwrite").parquet(
+        decoded = decoded_shots(new_shots).persist()
+        shot_lines_asof(new_shots, known, decoded).write.mode("overwrite").parquet(
+            f"{root}/enriched/batch={batch_id}"
+        )
+        rejected_shots(new_shots, known, decoded).write.mode("overwrite").parquet(
             f"{root}/quarantine/shots/batch={batch_id}"
         )
+        decoded.unpersist()
         validate_player_log(new_players).write.mode("overwrite").parquet(
             f"{root}/quarantine/players/batch={batch_id}"
         )
