@@ -74,3 +74,29 @@ def duplicate_deliveries(logs: dict[str, DataFrame]) -> DataFrame:
             )
         )
     return reduce(DataFrame.unionByName, parts)
+
+
+_ALL_LOGS_SQL = """
+SELECT 'shot_log' AS log, key, value, seq, ts_ms FROM shot_log
+UNION ALL SELECT 'player_log', key, value, seq, ts_ms FROM player_log
+UNION ALL SELECT 'shot_lines', key, value, seq, ts_ms FROM shot_lines
+"""
+
+# Reference SQL (DuckDB) for late records of the three logs.
+LATE_RECORDS_SQL = f"""
+WITH logs AS ({_ALL_LOGS_SQL}),
+recs AS (SELECT DISTINCT log, key, seq, ts_ms FROM logs WHERE key IS NOT NULL),
+prior AS (
+    SELECT *, max(ts_ms) OVER (PARTITION BY log, key ORDER BY seq
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+    FROM recs
+)
+SELECT log, key, seq, ts_ms, prior_max - ts_ms AS lateness_ms FROM prior WHERE prior_max > ts_ms
+"""
+
+# Reference SQL (DuckDB) for records delivered under several log positions.
+DUPLICATE_DELIVERIES_SQL = f"""
+WITH logs AS ({_ALL_LOGS_SQL})
+SELECT log, key, ts_ms, min(seq) AS first_seq, count(DISTINCT seq) AS copies
+FROM logs GROUP BY log, key, value, ts_ms HAVING count(DISTINCT seq) >= 2
+"""

@@ -124,3 +124,38 @@ def distribution_changelog(lines: DataFrame) -> DataFrame:
     """Keyed changelog: after each accepted record, its game's whole map as JSON."""
     hist = distribution_history(lines)
     return hist.select("game", "seq", F.to_json("cells").alias("value"))
+
+
+# Reference SQL (DuckDB) for the flat per-cell counters, over a view ``shot_lines``.
+CELL_COUNTS_SQL = """
+WITH recs AS (
+    SELECT DISTINCT key, value, seq FROM shot_lines
+    WHERE key IS NOT NULL AND value IS NOT NULL
+), stripped AS (
+    SELECT split_part(key, ':', 1) AS game, regexp_replace(value, ':+$', '') AS v FROM recs
+), parts AS (
+    SELECT game, string_split(v, ':') AS p FROM stripped WHERE v <> ''
+)
+SELECT game, p[3] AS cell,
+       count(*) FILTER (WHERE p[1] = 'ai' AND p[2] <> 'hit') AS ai_miss,
+       count(*) FILTER (WHERE p[1] = 'ai' AND p[2] = 'hit') AS ai_hit,
+       count(*) FILTER (WHERE p[1] <> 'ai' AND p[2] <> 'hit') AS human_miss,
+       count(*) FILTER (WHERE p[1] <> 'ai' AND p[2] = 'hit') AS human_hit
+FROM parts WHERE len(p) >= 3
+GROUP BY game, p[3]
+"""
+
+# Reference SQL (DuckDB) for per-game totals.
+GAME_TOTALS_SQL = f"""
+WITH cells AS ({CELL_COUNTS_SQL})
+SELECT game, sum(ai_miss) AS ai_miss, sum(ai_hit) AS ai_hit, sum(human_miss) AS human_miss,
+       sum(human_hit) AS human_hit, count(*) AS cells
+FROM cells GROUP BY game
+"""
+
+# Reference SQL (DuckDB) for cells off the 5x5 board.
+OFF_GRID_CELLS_SQL = f"""
+WITH cells AS ({CELL_COUNTS_SQL})
+SELECT game, cell, ai_miss + ai_hit + human_miss + human_hit AS shots
+FROM cells WHERE NOT regexp_full_match(cell, '[0-4],[0-4]')
+"""
