@@ -72,11 +72,16 @@ class KeyedTable:
         return latest.drop("_rank", "version")
 
     def current_for(self, touched: DataFrame) -> DataFrame | None:
-        """Current rows of the keys in ``touched`` only (a semi-join on the keys)."""
+        """Current rows of the keys in ``touched`` only (a null-safe semi-join on the keys)."""
         cur = self.current()
         if cur is None:
             return None
-        return cur.join(touched.select(*self.keys).distinct(), self.keys, "left_semi")
+        wanted = touched.select(*[F.col(k).alias(f"_t_{k}") for k in self.keys]).distinct()
+        same = [cur[k].eqNullSafe(wanted[f"_t_{k}"]) for k in self.keys]
+        cond = same[0]
+        for c in same[1:]:
+            cond = cond & c
+        return cur.join(wanted, cond, "left_semi")
 
     def commit(self, rows: DataFrame, tag: str) -> int:
         """Write ``rows`` as a new version tagged ``tag``; nothing when ``tag`` is committed."""
