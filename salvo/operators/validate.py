@@ -50,3 +50,14 @@ def validate_shot_lines(lines: DataFrame) -> DataFrame:
 def rejected_lines(lines: DataFrame, stage: str) -> DataFrame:
     """Rejects of one stage (``distribution`` or ``replay``)."""
     return validate_shot_lines(lines).filter(F.col("stage") == stage)
+
+
+class RejectedRecord(ValueError):
+    """Raised by ``fail_on_reject`` for the first record a stage rejects."""
+
+
+def fail_on_reject(rejects: DataFrame) -> None:
+    """Stop on the first reject instead of quarantining: the strict mode of every stage."""
+    first = rejects.select("key", "seq", "reason").first()
+    if first is not None:
+        raise RejectedRecord(f"record seq={first['seq']} key={first['key']!r} rejected: {first['reason']}")

@@ -100,3 +100,16 @@ def one_per_seq(df: DataFrame) -> DataFrame:
     the partial aggregate drops copies that sit in the same input split.
     """
     return df.dropDuplicates(["seq"])
+
+
+def write_kafka_log(df: DataFrame, topic: str, options: dict[str, str] | None = None) -> None:
+    """Publish a keyed log (``key``, ``value``) to a Kafka topic in one batch write.
+
+    Kafka delivery is at least once; readers dedupe by position as every job
+    here does.  Needs Spark's Kafka connector on the classpath.
+    """
+    writer = df.select(F.col("key").cast("string"), F.col("value").cast("string")).write.format("kafka")
+    writer = writer.option("topic", topic)
+    if options:
+        writer = writer.options(**options)
+    writer.save()

@@ -177,7 +177,7 @@ def subscribers(spark: SparkSession, root: str) -> list[str]:
 
 def feed(spark: SparkSession, root: str, name: str) -> DataFrame:
     """What subscriber ``name`` has received so far."""
-    return spark.read.schema("value string").parquet(f"{root}/feeds/{name}")
+    return spark.read.parquet(f"{root}/feeds/{name}").select("value")
 
 
 def run_to_end(query: StreamingQuery) -> None:

@@ -123,3 +123,12 @@ def test_player_merges_keep_tombstones(spark, tmp_path, make_log):
         increments.merge_players(spark, root, make_log(part), tag)
     got = _rows(increments.current_players(spark, root), "key")
     assert got == _rows(latest_players(make_log(recs)).select(*LATEST_PLAYER_COLUMNS), "key")
+
+
+def test_changelog_has_one_record_per_touched_game_and_batch(spark, tmp_path, make_log):
+    root = str(tmp_path / "cl")
+    increments.merge_distribution(spark, root, make_log(LINES[0]), "a")
+    increments.merge_distribution(spark, root, make_log(LINES[1]), "b")
+    records = sorted((r["version"], r["key"], r["value"]) for r in increments.distribution_changelog(spark, root).collect())
+    assert [(v, k) for v, k, _ in records] == [(1, "g1"), (1, "g2"), (2, "g1")]
+    assert set(json.loads(records[-1][2])) == {"0,0", "1,1", "3,3"}
