@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -22,7 +23,11 @@ def write_chunks(folder, chunks):
     for i, rows in enumerate(chunks):
         cols = list(zip(*rows)) if rows else [[], [], [], []]
         table = pa.table({n: list(c) for n, c in zip(ARROW_LOG.names, cols)}, schema=ARROW_LOG)
-        pq.write_table(table, folder / f"part-{i:03d}.parquet")
+        path = folder / f"part-{i:03d}.parquet"
+        pq.write_table(table, path)
+        # The file source takes files in modification-time order; files written
+        # within one millisecond would tie, so space them a second apart.
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
 
 
 # Made-up lines of two games; the last chunk re-delivers copies of earlier rows
