@@ -15,9 +15,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_COMMIT_SCHEMA = T.StructType([T.StructField("tag", T.StringType())])
+_COMMIT_SCHEMA = T.StructType([T.StructField("tag", T.StringType()), T.StructField("base", T.BooleanType())])
 _COMMIT_READ_SCHEMA = T.StructType(
-    [T.StructField("tag", T.StringType()), T.StructField("version", T.LongType())]
+    [
+        T.StructField("tag", T.StringType()),
+        T.StructField("base", T.BooleanType()),
+        T.StructField("version", T.LongType()),
+    ]
 )
 
 
@@ -40,14 +44,27 @@ class KeyedTable:
     def commits(self) -> dict[str, int]:
         """Committed tag -> version.  Small: one entry per merge."""
         try:
-            marks = self.spark.read.schema(_COMMIT_READ_SCHEMA).json(self.commits_path)
-            rows = marks.select("tag", "version").collect()
+            rows = self._marks()
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err):
                 return {}
             raise
         return {r["tag"]: int(r["version"]) for r in rows}
 
+    def _marks(self):
+        marks = self.spark.read.schema(_COMMIT_READ_SCHEMA).json(self.commits_path)
+        return marks.select("tag", "base", "version").collect()
+
+    def base_version(self) -> int:
+        """The newest compacted version; readers ignore versions before it."""
+        try:
+            rows = self._marks()
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" in str(err):
+                return 0
+            raise
+        return max((int(r["version"]) for r in rows if r["base"]), default=0)
+
     def has(self, tag: str) -> bool:
         return str(tag) in self.commits()
 
@@ -59,8 +76,9 @@ class KeyedTable:
         versions = self.versions()
         if not versions:
             return None
+        base = self.base_version()
         rows = self.spark.read.parquet(self.rows_path)
-        return rows.filter(F.col("version").isin(versions))
+        return rows.filter(F.col("version").isin([v for v in versions if v >= base]))
 
     def current(self) -> DataFrame | None:
         """The newest committed row of each key (``version`` dropped)."""
@@ -91,12 +109,28 @@ class KeyedTable:
             return commits[tag]
         version = max(commits.values(), default=0) + 1
         rows.write.mode("overwrite").parquet(f"{self.rows_path}/version={version}")
-        marker = self.spark.createDataFrame([(tag,)], _COMMIT_SCHEMA)
+        self._mark(version, tag)
+        return version
+
+    def _mark(self, version: int, tag: str, base: bool = False) -> None:
+        marker = self.spark.createDataFrame([(tag, base)], _COMMIT_SCHEMA)
         marker.coalesce(1).write.mode("overwrite").json(f"{self.commits_path}/version={version}")
+
+    def compact(self) -> int | None:
+        """Write the current rows as one new base version; later reads skip older versions.
+
+        The older version folders stay in place for the operator's retention
+        policy; readers no longer list their rows.
+        """
+        current = self.current()
+        if current is None:
+            return None
+        version = max(self.commits().values(), default=0) + 1
+        current.write.mode("overwrite").parquet(f"{self.rows_path}/version={version}")
+        self._mark(version, f"compact-{version}", base=True)
         return version
 
     def commit_at(self, rows: DataFrame, version: int, tag: str | None = None) -> None:
         """Write ``rows`` as version ``version`` (a micro-batch id); a retry overwrites it."""
         rows.write.mode("overwrite").parquet(f"{self.rows_path}/version={version}")
-        marker = self.spark.createDataFrame([(str(tag if tag is not None else version),)], _COMMIT_SCHEMA)
-        marker.coalesce(1).write.mode("overwrite").json(f"{self.commits_path}/version={version}")
+        self._mark(version, str(tag if tag is not None else version))

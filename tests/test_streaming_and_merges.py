@@ -137,3 +137,18 @@ def test_changelog_has_one_record_per_touched_game_and_batch(spark, tmp_path, ma
     records = sorted((r["version"], r["key"], r["value"]) for r in increments.distribution_changelog(spark, root).collect())
     assert [(v, k) for v, k, _ in records] == [(1, "g1"), (1, "g2"), (2, "g1")]
     assert set(json.loads(records[-1][2])) == {"0,0", "1,1", "3,3"}
+
+
+def test_compaction_keeps_the_table(spark, tmp_path, make_log):
+    root = str(tmp_path / "compacted")
+    increments.merge_replays(spark, root, make_log(LINES[0]), "a")
+    increments.merge_replays(spark, root, make_log(LINES[1]), "b")
+    before = _rows(increments.current_replays(spark, root), "key")
+    table = increments.replay_table(spark, root)
+    base = table.compact()
+    assert table.base_version() == base
+    increments.merge_replays(spark, root, make_log(LINES[2]), "c")
+    increments.merge_replays(spark, root, make_log(LINES[1]), "b")
+    whole = make_log([r for c in LINES for r in c])
+    assert before != _rows(increments.current_replays(spark, root), "key")
+    assert _rows(increments.current_replays(spark, root), "key") == _rows(replays.replay_batch(whole), "key")
