@@ -32,6 +32,7 @@ class KeyedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
+        self._marks_seen = None
 
     @property
     def rows_path(self) -> str:
@@ -52,8 +53,11 @@ class KeyedTable:
         return {r["tag"]: int(r["version"]) for r in rows}
 
     def _marks(self):
-        marks = self.spark.read.schema(_COMMIT_READ_SCHEMA).json(self.commits_path)
-        return marks.select("tag", "base", "version").collect()
+        """Commit markers, read once and kept until this object commits again."""
+        if self._marks_seen is None:
+            marks = self.spark.read.schema(_COMMIT_READ_SCHEMA).json(self.commits_path)
+            self._marks_seen = marks.select("tag", "base", "version").collect()
+        return self._marks_seen
 
     def base_version(self) -> int:
         """The newest compacted version; readers ignore versions before it."""
@@ -115,6 +119,7 @@ class KeyedTable:
     def _mark(self, version: int, tag: str, base: bool = False) -> None:
         marker = self.spark.createDataFrame([(tag, base)], _COMMIT_SCHEMA)
         marker.coalesce(1).write.mode("overwrite").json(f"{self.commits_path}/version={version}")
+        self._marks_seen = None
 
     def compact(self) -> int | None:
         """Write the current rows as one new base version; later reads skip older versions.
