@@ -58,13 +58,16 @@ def _player_side(df: DataFrame, prefix: str) -> DataFrame:
     return df.select(*[F.col(c).alias(f"{prefix}{c}") for c in df.columns])
 
 
-def match_asof(shots: DataFrame, player_log: DataFrame, prefix: str = "p_") -> DataFrame:
+def match_asof(
+    shots: DataFrame, player_log: DataFrame | None, prefix: str = "p_", players: DataFrame | None = None
+) -> DataFrame:
     """Left-join each shot to the player version valid at its ``ts_ms``.
 
     Adds the version's columns with ``prefix``; all NULL when no record of
     the key is at or before the shot.  A matched delete has ``deleted`` true.
+    ``players`` may hold already decoded player records instead of the log.
     """
-    p = _player_side(player_versions(player_log), prefix)
+    p = _player_side(player_versions(player_log, players), prefix)
 
     def col(name: str) -> Column:
         return F.col(f"{prefix}{name}")
@@ -118,9 +121,14 @@ def _enriched(joined: DataFrame, prefix: str) -> DataFrame:
     return joined.filter(ok).select(*enriched_columns(prefix), "player_key")
 
 
-def enrich_shots_asof(shot_log: DataFrame, player_log: DataFrame, decoded: DataFrame | None = None) -> DataFrame:
+def enrich_shots_asof(
+    shot_log: DataFrame,
+    player_log: DataFrame | None,
+    decoded: DataFrame | None = None,
+    players: DataFrame | None = None,
+) -> DataFrame:
     """Shots joined to the player version current when they were fired."""
-    return _enriched(match_asof(readable_shots(shot_log, decoded=decoded), player_log), "p_")
+    return _enriched(match_asof(readable_shots(shot_log, decoded=decoded), player_log, players=players), "p_")
 
 
 def enrich_shots_snapshot(shot_log: DataFrame, player_log: DataFrame, decoded: DataFrame | None = None) -> DataFrame:
@@ -134,9 +142,14 @@ def to_lines(enriched: DataFrame) -> DataFrame:
     return enriched.select("key", value.alias("value"), "seq", "ts_ms")
 
 
-def shot_lines_asof(shot_log: DataFrame, player_log: DataFrame, decoded: DataFrame | None = None) -> DataFrame:
+def shot_lines_asof(
+    shot_log: DataFrame,
+    player_log: DataFrame | None,
+    decoded: DataFrame | None = None,
+    players: DataFrame | None = None,
+) -> DataFrame:
     """The enriched shot log a live enricher writes: ``side:result:cell:name`` per shot."""
-    return to_lines(enrich_shots_asof(shot_log, player_log, decoded))
+    return to_lines(enrich_shots_asof(shot_log, player_log, decoded, players))
 
 
 def shot_lines_snapshot(shot_log: DataFrame, player_log: DataFrame, decoded: DataFrame | None = None) -> DataFrame:
@@ -144,7 +157,12 @@ def shot_lines_snapshot(shot_log: DataFrame, player_log: DataFrame, decoded: Dat
     return to_lines(enrich_shots_snapshot(shot_log, player_log, decoded))
 
 
-def rejected_shots(shot_log: DataFrame, player_log: DataFrame, decoded: DataFrame | None = None) -> DataFrame:
+def rejected_shots(
+    shot_log: DataFrame,
+    player_log: DataFrame | None,
+    decoded: DataFrame | None = None,
+    players: DataFrame | None = None,
+) -> DataFrame:
     """Shot records the enricher cannot process, with the first reason that applies.
 
     Undecodable records and records without ``data`` are rejected outright;
@@ -156,7 +174,7 @@ def rejected_shots(shot_log: DataFrame, player_log: DataFrame, decoded: DataFram
     early = decoded.filter(
         F.col("key").isNotNull() & (F.col("error").isNotNull() | ~F.col("has_data"))
     ).select("key", "seq", "ts_ms", "value", F.coalesce(F.col("error"), F.lit("no_data")).alias("reason"))
-    joined = match_asof(readable_shots(shot_log, keep_value=True, decoded=decoded), player_log)
+    joined = match_asof(readable_shots(shot_log, keep_value=True, decoded=decoded), player_log, players=players)
     late = joined.select("key", "seq", "ts_ms", "value", reject_reason("p_").alias("reason")).filter(
         F.col("reason").isNotNull()
     )

@@ -46,15 +46,25 @@ def latest_players(player_log: DataFrame) -> DataFrame:
     )
 
 
-def player_versions(player_log: DataFrame) -> DataFrame:
+DECODED_PLAYER_COLUMNS = ["key", "seq", "ts_ms", "error", *VERSION_FIELDS]
+
+
+def decoded_players(player_log: DataFrame) -> DataFrame:
+    """Player records decoded to the columns versions need, errors kept; copies not removed."""
+    return decode_player_values(player_log).select(*DECODED_PLAYER_COLUMNS)
+
+
+def player_versions(player_log: DataFrame | None, decoded: DataFrame | None = None) -> DataFrame:
     """Readable records with ``valid_from_ms``/``valid_to_ms``, ordered by (ts_ms, seq) per key.
 
     ``valid_to_ms`` is the next record's time, NULL for the last.  A record
     with an equal successor time has an empty interval: it is superseded at
     once, which gives a player record priority over a shot at the same time.
-    The shuffle by player key also removes copies under one seq.
+    The shuffle by player key also removes copies under one seq.  Callers
+    that keep decoded records (``decoded_players``) pass them as ``decoded``.
     """
-    decoded = decode_player_values(player_log).select("key", "seq", "ts_ms", "error", *VERSION_FIELDS)
+    if decoded is None:
+        decoded = decoded_players(player_log)
     recs = decoded.repartition("key").dropDuplicates(["key", "seq"]).filter(F.col("error").isNull())
     w = Window.partitionBy("key").orderBy("ts_ms", "seq")
     return recs.select(

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from salvo.operators.enrich import decoded_shots, rejected_shots, shot_lines_asof
+from salvo.operators.players import DECODED_PLAYER_COLUMNS, decoded_players
 from salvo.operators.validate import validate_player_log
 from salvo.plans import increments
 from salvo.sources.logs import read_log
@@ -88,8 +89,8 @@ def start_shot_enricher(
     """Enrich live shots against live player changes.
 
     Both logs feed one query, so a micro-batch holds the shots and player
-    records that arrived together.  Player records are stored as they come
-    (``players/batch=N``, the state each key's later shots need); a shot is
+    records that arrived together.  Player records are stored decoded as they
+    come (``players/batch=N``, the state each key's later shots need); a shot is
     matched as of its time against the records received up to and including
     its own micro-batch.  Lines go to ``enriched/batch=N``; rows already
     written are never changed.
@@ -103,14 +104,18 @@ def start_shot_enricher(
         batch = batch.persist()
         log_cols = ["key", "value", "seq", "ts_ms"]
         new_players = batch.filter(F.col("log") == "player").select(*log_cols)
-        new_players.write.mode("overwrite").parquet(f"{root}/players/batch={batch_id}")
-        known = session.read.parquet(f"{root}/players").filter(F.col("batch") <= batch_id).select(*log_cols)
+        decoded_players(new_players).write.mode("overwrite").parquet(f"{root}/players/batch={batch_id}")
+        known = (
+            session.read.parquet(f"{root}/players")
+            .filter(F.col("batch") <= batch_id)
+            .select(*DECODED_PLAYER_COLUMNS)
+        )
         new_shots = batch.filter(F.col("log") == "shot").select(*log_cols)
         decoded = decoded_shots(new_shots).persist()
-        shot_lines_asof(new_shots, known, decoded).write.mode("overwrite").parquet(
+        shot_lines_asof(new_shots, None, decoded, known).write.mode("overwrite").parquet(
             f"{root}/enriched/batch={batch_id}"
         )
-        rejected_shots(new_shots, known, decoded).write.mode("overwrite").parquet(
+        rejected_shots(new_shots, None, decoded, known).write.mode("overwrite").parquet(
             f"{root}/quarantine/shots/batch={batch_id}"
         )
         decoded.unpersist()
