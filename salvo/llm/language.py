@@ -17,11 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salvo.llm.batches import by_size
+
 UNDETERMINED = "und"
 _BUCKETS = 1 << 16
 _SMOOTHING = 0.5
 _FOREIGN_SCRIPT = -20.0
-_GROUP_CHARS = 1 << 20
 
 #: First code points of the Unicode ranges of scripts, each up to the next range.
 SCRIPTS = [
@@ -165,19 +166,6 @@ def label(scores: np.ndarray, penalty: float) -> np.ndarray:
     return path
 
 
-def _grouped(texts: list[str]) -> Iterator[list[str]]:
-    """Runs of texts of about a million characters, so that a batch of long ones needs little memory."""
-    group, size = [], 0
-    for text in texts:
-        group.append(text)
-        size += len(text)
-        if size >= _GROUP_CHARS:
-            yield group
-            group, size = [], 0
-    if group:
-        yield group
-
-
 def _identify(texts: list[str], model: Model, penalty: float) -> Iterator[tuple[str, float, list[dict]]]:
     """Language, score and spans of each text."""
     words = words_of("\n".join(texts))
@@ -222,7 +210,7 @@ def identify(docs: DataFrame, model: Model, penalty: float = 25.0) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [t or "" for t in batch.column(len(others)).to_pylist()]
-            found = [x for group in _grouped(texts) for x in _identify(group, learned.value, penalty)]
+            found = [x for group in by_size(texts) for x in _identify(group, learned.value, penalty)]
             names, scores, spans = zip(*found, strict=True) if found else ((), (), ())
             added = [pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(spans, pa.list_(span))]
             yield pa.RecordBatch.from_arrays(

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salvo.llm import exact_dedup, language, secrets, sharding, simhash
+from salvo.llm import exact_dedup, language, packing, secrets, sharding, simhash, tokenfile
 
 SHARDS = 40
 
 
+def vocabulary(name: str) -> str:
+    """A tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
@@ -64,3 +71,14 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.learn(docs.filter(~held_out))
     found = language.identify(docs.select("doc_id", "text", held_out.alias("held_out")), model)
     return found.select("doc_id", "held_out", F.col("language").alias("lang_pred"), "score", "spans")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every document stands in sequences of 4096 tokens."""
+    return packing.pack_documents(table(spark, folder, "documents"), vocabulary("word_bpe_49k.json"), 4096)
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's token ids as read back from seekable files."""
+    files = tokenfile.write_token_files(table(spark, folder, "documents"), vocabulary("byte_bpe_50k.json"))
+    return tokenfile.read_token_files(files)
