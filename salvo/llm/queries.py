@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salvo.llm import exact_dedup, language, packing, secrets, sharding, simhash, tokenfile
+from salvo.llm import exact_dedup, language, packing, secrets, sharding, simhash, tokenfile, warc
 
 SHARDS = 40
 
@@ -82,3 +82,8 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's token ids as read back from seekable files."""
     files = tokenfile.write_token_files(table(spark, folder, "documents"), vocabulary("byte_bpe_50k.json"))
     return tokenfile.read_token_files(files)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as read back from the archives it was written to."""
+    return warc.read_archives(warc.write_archives(table(spark, folder, "pages")))
