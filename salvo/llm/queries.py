@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salvo.llm import exact_dedup, language, packing, secrets, sharding, simhash, tokenfile, warc
+from salvo.llm import exact_dedup, language, ngram, packing, secrets, sharding, simhash, tokenfile, warc
 
 SHARDS = 40
 
@@ -87,3 +87,19 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every page as read back from the archives it was written to."""
     return warc.read_archives(warc.write_archives(table(spark, folder, "pages")))
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability under a model learned from six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    model = ngram.learn(docs.filter(~held_out))
+    return ngram.score(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )

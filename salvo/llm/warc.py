@@ -96,7 +96,7 @@ def _dictionary(pages: DataFrame, date: str, sample: int) -> bytes:
     records = small.join(F.broadcast(chosen), "page_id", "left_semi").limit(sample).toLocalIterator()
     samples = [record_bytes(r.asDict() | {"digest": "", "refers_to": None}, date) for r in records]
     try:
-        return zstandard.train_dictionary(_DICTIONARY_BYTES, samples).as_bytes()
+        return zstandard.train_dictionary(_DICTIONARY_BYTES, samples, k=200, d=8).as_bytes()
     except (zstandard.ZstdError, ValueError):
         return b""
 
