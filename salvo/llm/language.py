@@ -196,7 +196,7 @@ def _identify(texts: list[str], model: Model, penalty: float) -> Iterator[tuple[
 
 
 def identify(docs: DataFrame, model: Model, penalty: float = 25.0) -> DataFrame:
-    """Add ``language``, ``score`` and ``spans`` to ``docs`` in place of ``text``.
+    """Add ``language``, ``score`` and ``spans`` to ``docs``, replacing columns of these names.
 
     ``spans`` lists ``start, end, language`` in code points, end exclusive;
     ``language`` has the most letters, and ``score`` is its share of them.  A text that is
@@ -205,19 +205,17 @@ def identify(docs: DataFrame, model: Model, penalty: float = 25.0) -> DataFrame:
     """
     learned = docs.sparkSession.sparkContext.broadcast(model)
     span = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("language", pa.string())])
-    others = [c for c in docs.columns if c not in ("text", "language", "score", "spans")]
+    kept = docs.drop("language", "score", "spans")
+    names, text_at = kept.columns, kept.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t or "" for t in batch.column(len(others)).to_pylist()]
+            texts = [t or "" for t in batch.column(text_at).to_pylist()]
             found = [x for group in by_size(texts) for x in _identify(group, learned.value, penalty)]
-            names, scores, spans = zip(*found, strict=True) if found else ((), (), ())
-            added = [pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(spans, pa.list_(span))]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[: len(others)], *added], [*others, "language", "score", "spans"]
-            )
-
-    kept = docs.select(*others, "text")
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema.fields[:-1])
+            languages, scores, spans = zip(*found, strict=True) if found else ((), (), ())
+            added = [pa.array(languages, pa.string()), pa.array(scores, pa.float64()), pa.array(spans, pa.list_(span))]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *added], [*names, "language", "score", "spans"])
+
+    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema.fields)
     added = "language string, score double, spans array<struct<start bigint, end bigint, language string>>"
     return kept.mapInArrow(run, f"{kinds}, {added}")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salvo.llm import exact_dedup, language, ngram, packing, secrets, sharding, simhash, tokenfile, warc
+from salvo.llm import decontaminate, exact_dedup, language, ngram, packing, secrets, sharding, simhash, tokenfile, warc
 
 SHARDS = 40
 
@@ -103,3 +103,8 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and the place."""
+    return decontaminate.benchmark_overlaps(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
