@@ -73,22 +73,19 @@ def best_fit(lengths: np.ndarray, limit: int) -> np.ndarray:
 def improve(lengths: np.ndarray, bins: np.ndarray, limit: int) -> np.ndarray:
     """Empty the least filled bins into the others, as long as the sum of squared fills grows.
 
-    Stops as soon as there are no more bins than the items' total length needs.
+    The bins give in turn, emptiest first, until a whole turn empties none, or
+    no more bins are left than the items' total length needs.
     """
     bins = bins.copy()
     fill = np.bincount(bins, lengths).astype(np.int64)
     items = np.flatnonzero(fill[bins] < limit)
-    stuck: set[int] = set()
     needed = -(-int(lengths.sum()) // limit)
-    while np.count_nonzero(fill) > needed:
-        donors = [b for b in np.unique(bins[items]).tolist() if b not in stuck]
-        if not donors:
-            break
-        donor = min(donors, key=lambda b: (fill[b], b))
-        if _give(donor, lengths, bins, fill, items, limit):
-            stuck.clear()
-        else:
-            stuck.add(donor)
+    before = len(fill) + 1
+    while needed < np.count_nonzero(fill) < before:
+        before = np.count_nonzero(fill)
+        for donor in np.argsort(fill, kind="stable").tolist():
+            while 0 < fill[donor] < limit and _give(donor, lengths, bins, fill, items, limit):
+                pass
     return bins
 
 
