@@ -14,7 +14,7 @@ def game_of_key(key: Column) -> Column:
 def player_of_key(key: Column) -> Column:
     """The key after its first ``:``; NULL when it has none."""
     pos = F.instr(key, ":")
-    return F.when(pos > 0, F.substring(key, pos + 1, 1 << 30))
+    return F.when(pos > 0, key.substr(pos + 1, F.length(key)))
 
 
 def player_key(game: Column, attacker: Column) -> Column:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 _INTEGRAL_KINDS = "^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\\([0-9]+,0\\))$"
 _NUMBER_KINDS = "^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL.*|FLOAT|DOUBLE)$"
 _SCALAR_KINDS = "^(STRING|BOOLEAN|TINYINT|SMALLINT|INT|BIGINT|DECIMAL.*|FLOAT|DOUBLE)$"
-_NUMERIC_TEXT = "^[+-]?[0-9]+(\\.[0-9]+)?$"
+_NUMERIC_TEXT = "^[+-]?[0-9]+(\\.[0-9]+)?\\z"
 
 
 @dataclass(frozen=True)
@@ -37,12 +37,15 @@ class Converted:
 def parse_object(value: Column) -> Column:
     """The value as a VARIANT when it is exactly one JSON object, else NULL.
 
-    Spark's parser accepts trailing text after the object, so the text must
-    also start with ``{`` and end with ``}``.
+    Spark's parser ignores text after the first complete value.  So the value is
+    parsed as the first of two array elements, the second being the value's own
+    hash: it is read only where the value is one element and nothing else.
     """
-    text = F.trim(value)
-    parsed = F.try_parse_json(value)
-    return F.when(text.startswith("{") & text.endswith("}"), parsed)
+    mark = F.xxhash64(value).cast("string")
+    pair = F.try_parse_json(F.concat(F.lit("["), value, F.lit(","), mark, F.lit("]")))
+    whole = F.try_variant_get(pair, "$[1]", "string") == mark
+    is_object = F.btrim(value, F.lit(" \t\r\n")).startswith("{")
+    return F.when(is_object & whole, F.variant_get(pair, "$[0]", "variant"))
 
 
 def field(v: Column, path: str) -> Column:
@@ -122,23 +125,34 @@ def object_present(name: str) -> Converted:
 def unknown_fields(obj: Column, known: list[str], prefix: str = "") -> Column:
     """Map from ``prefix + name`` to JSON text for the object's fields not in ``known``.
 
+    A name that has a dot itself is quoted, so that no two fields share a path.
     Gives an empty map when ``obj`` is not an object.
     """
     as_map = obj.try_cast("map<string,variant>")
     others = F.map_filter(as_map, lambda k, _: ~k.isin(*known))
-    if prefix:
-        others = F.transform_keys(others, lambda k, _: F.concat(F.lit(prefix), k))
+    others = F.transform_keys(others, lambda k, _: F.concat(F.lit(prefix), _path_name(k)))
     texts = F.transform_values(others, lambda _, x: F.to_json(x))
     return F.coalesce(texts, F.create_map().cast("map<string,string>"))
 
 
+def _path_name(name: Column) -> Column:
+    unclear = name.contains(".") | name.startswith('"')
+    return F.when(unclear, F.concat(F.lit('"'), name, F.lit('"'))).otherwise(name)
+
+
 def unknown_under(unknown: Column, prefix: str) -> Column:
-    """Entries of an unknown-field map directly under ``prefix`` (no deeper dots), prefix removed."""
+    """Entries of an unknown-field map directly under ``prefix``, by their own names."""
+
+    def rest(key: Column) -> Column:
+        return key.substr(F.lit(len(prefix) + 1), F.length(key))
+
     direct = F.map_filter(
-        unknown,
-        lambda k, _: k.startswith(prefix) & ~F.substring(k, len(prefix) + 1, 1 << 20).contains("."),
+        unknown, lambda k, _: k.startswith(prefix) & (rest(k).startswith('"') | ~rest(k).contains("."))
+    )
+    return F.transform_keys(
+        direct,
+        lambda k, _: F.when(rest(k).startswith('"'), rest(k).substr(F.lit(2), F.length(rest(k)) - 2)).otherwise(rest(k)),
     )
-    return F.transform_keys(direct, lambda k, _: F.substring(k, len(prefix) + 1, 1 << 20))
 
 
 def json_object(known: list[tuple[str, Column]], extra: Column | None = None) -> Column:

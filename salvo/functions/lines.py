@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INT_TEXT = "^[+-]?[0-9]+$"
+_INT_TEXT = "^[+-]?[0-9]+\\z"
 
 
 def line_parts(value: Column) -> Column:
     """The parts of a line; trailing empty parts removed; NULL for a NULL value."""
-    stripped = F.regexp_replace(value, ":+$", "")
+    stripped = F.regexp_replace(value, ":+\\z", "")
     return F.when(value.isNull(), F.lit(None)).when(
         stripped == "", F.array().cast("array<string>")
     ).otherwise(F.split(stripped, ":", -1))

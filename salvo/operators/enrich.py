@@ -162,19 +162,21 @@ def rejected_shots(
     player_log: DataFrame | None,
     decoded: DataFrame | None = None,
     players: DataFrame | None = None,
+    snapshot: bool = False,
 ) -> DataFrame:
     """Shot records the enricher cannot process, with the first reason that applies.
 
     Undecodable records and records without ``data`` are rejected outright;
-    the remaining checks apply only to shots that match a player as of their
-    time.  Records with a null key or value are not listed.
+    the remaining checks apply only to shots that match a player, as of their
+    time or, with ``snapshot``, today.  Records with a null key or value are not listed.
     """
     if decoded is None:
         decoded = decoded_shots(shot_log)
     early = decoded.filter(
         F.col("key").isNotNull() & (F.col("error").isNotNull() | ~F.col("has_data"))
     ).select("key", "seq", "ts_ms", "value", F.coalesce(F.col("error"), F.lit("no_data")).alias("reason"))
-    joined = match_asof(readable_shots(shot_log, keep_value=True, decoded=decoded), player_log, players=players)
+    shots = readable_shots(shot_log, keep_value=True, decoded=decoded)
+    joined = match_snapshot(shots, player_log, "p_") if snapshot else match_asof(shots, player_log, players=players)
     late = joined.select("key", "seq", "ts_ms", "value", reject_reason("p_").alias("reason")).filter(
         F.col("reason").isNotNull()
     )
@@ -196,6 +198,7 @@ def unmatched_shots(shot_log: DataFrame, player_log: DataFrame) -> DataFrame:
     # the keys it appears under in any game.
     suffixes = (
         versions.select("key")
+        .filter(F.col("key").contains(":"))
         .distinct()
         .select(
             "key",

@@ -45,7 +45,7 @@ def shot_enricher(
     decoded = decoded_shots(shots).persist(StorageLevel.MEMORY_AND_DISK)
     enrich_lines = shot_lines_snapshot if reprocess else shot_lines_asof
     lines = enrich_lines(shots, players, decoded)
-    rejected_shots(shots, players, decoded).write.mode("overwrite").parquet(f"{out_dir}/quarantine/shots")
+    rejected_shots(shots, players, decoded, snapshot=reprocess).write.mode("overwrite").parquet(f"{out_dir}/quarantine/shots")
     validate_player_log(players).write.mode("overwrite").parquet(f"{out_dir}/quarantine/players")
     stored = write_table(lines.select("key", "value", "seq", "ts_ms"), f"{out_dir}/enriched")
     decoded.unpersist()

@@ -24,9 +24,9 @@ SERVED_COLUMNS = ["request_id", "endpoint", "item", "rank"]
 
 def serve_requests(requests: DataFrame, replays: DataFrame, distribution: DataFrame) -> DataFrame:
     """One row per (request, returned item): ``request_id, endpoint, item, rank``."""
-    wanted = F.coalesce(F.col("count"), F.lit(DEFAULT_REPLAY_COUNT))
+    wanted = F.least(F.coalesce(F.col("count"), F.lit(DEFAULT_REPLAY_COUNT)).cast("long"), F.lit(replays.count()))
     listing = requests.filter(F.col("endpoint") == LIST).select(
-        "request_id", "endpoint", F.greatest(wanted, F.lit(0)).alias("n")
+        "request_id", "endpoint", F.greatest(wanted, F.lit(0)).cast("int").alias("n")
     )
     # The deepest listing any request asks for bounds the ranked prefix; a
     # top-k over the replay keys, never a global sort of the table.

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from salvo.schemas import LOG_SCHEMA, REQUEST_SCHEMA
 
+#: Session setting: into how many partitions batch scans of logs are dealt before decoding; unset or 0 for none.
+SCAN_PARTITIONS = "spark.salvo.scanPartitions"
+
 
 def table_path(folder: str, name: str) -> str:
     """Path of table ``name`` stored as ``<folder>/<name>.parquet``."""
@@ -25,11 +28,15 @@ def read_log(
     streaming: bool = False,
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Read a keyed log from files, as a batch or as a stream.
 
     A streaming read starts from the earliest file; ``options`` go to the
-    reader unchanged (for example ``maxFilesPerTrigger``).
+    reader unchanged (for example ``maxFilesPerTrigger``).  ``partitions``
+    deals the undecoded records out anew, which pays for a log stored as few
+    large row groups.  Jobs that read logs by themselves take it from the setting
+    ``spark.salvo.scanPartitions``.  By default every split is decoded where it is read.
     """
     reader = spark.readStream if streaming else spark.read
     reader = reader.format(fmt).schema(LOG_SCHEMA)
@@ -42,20 +49,8 @@ def read_log(
     if options:
         reader = reader.options(**options)
     df = reader.load(path)
-    return df if streaming else spread(df)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster when it yields fewer splits than there are cores.
-
-    Decoding is CPU-heavy and runs where the scan runs.  A log stored as a
-    few large row groups would otherwise decode on a few cores; large logs
-    already yield many splits and are left alone.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    partitions = partitions or int(spark.conf.get(SCAN_PARTITIONS, "0"))
+    return df.repartition(partitions) if partitions and not streaming else df
 
 
 def read_kafka_log(

@@ -2,7 +2,8 @@
 
 Every job dedupes its input by ``seq`` in Spark's state store, so a record
 re-delivered in a later micro-batch is seen once, and hands each micro-batch
-to ``foreachBatch``.  There the batch is merged into a stored table with the
+to ``foreachBatch``.  There the batch is first read in full, since Spark records
+the dedupe state only of batches that were consumed, and then merged into a stored table with the
 same code the batch merges use, tagged with the batch id: a micro-batch
 retried after a failure finds its tag committed (or its half-written
 version ignored) and cannot count twice.  Checkpoints hold the offsets and
@@ -11,7 +12,8 @@ the dedupe state, so a stopped job resumes where it left off.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,13 +38,25 @@ def _start(
     return writer.start()
 
 
-def _read(spark: SparkSession, path: str, options: dict[str, str] | None) -> DataFrame:
-    return read_log(spark, path, streaming=True, options=options)
+def _read(spark: SparkSession, source: str | DataFrame, options: dict[str, str] | None) -> DataFrame:
+    """The keyed log at a path, or a stream the caller opened, such as ``read_kafka_log``'s."""
+    return source if isinstance(source, DataFrame) else read_log(spark, source, streaming=True, options=options)
+
+
+@contextmanager
+def _consumed(batch: DataFrame) -> Iterator[DataFrame]:
+    """The micro-batch, read once and kept while it is in use."""
+    batch = batch.persist()
+    batch.count()
+    try:
+        yield batch
+    finally:
+        batch.unpersist()
 
 
 def start_merge_stream(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     root: str,
     merge: Callable[[SparkSession, str, DataFrame, str], None],
     *,
@@ -55,30 +69,31 @@ def start_merge_stream(
     stream = _read(spark, source, source_options).dropDuplicates(["seq"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge(batch.sparkSession, root, batch, f"batch-{batch_id}")
+        with _consumed(batch) as kept:
+            merge(kept.sparkSession, root, kept, f"batch-{batch_id}")
 
     return _start(stream, handle, checkpoint or f"{root}/_checkpoint", available_now, processing_time)
 
 
-def start_distribution_stream(spark: SparkSession, lines: str, root: str, **kw) -> StreamingQuery:
+def start_distribution_stream(spark: SparkSession, lines: str | DataFrame, root: str, **kw) -> StreamingQuery:
     """Keep the per-game distribution table current; each version's rows are that batch's changelog."""
     return start_merge_stream(spark, lines, root, increments.merge_distribution, **kw)
 
 
-def start_replay_stream(spark: SparkSession, lines: str, root: str, **kw) -> StreamingQuery:
+def start_replay_stream(spark: SparkSession, lines: str | DataFrame, root: str, **kw) -> StreamingQuery:
     """Keep the replay table current; each version's rows are that batch's changelog."""
     return start_merge_stream(spark, lines, root, increments.merge_replays, **kw)
 
 
-def start_player_stream(spark: SparkSession, player_log: str, root: str, **kw) -> StreamingQuery:
+def start_player_stream(spark: SparkSession, player_log: str | DataFrame, root: str, **kw) -> StreamingQuery:
     """Keep the current player table up to date; deletes remain as tombstones."""
     return start_merge_stream(spark, player_log, root, increments.merge_players, **kw)
 
 
 def start_shot_enricher(
     spark: SparkSession,
-    shot_log: str,
-    player_log: str,
+    shot_log: str | DataFrame,
+    player_log: str | DataFrame,
     root: str,
     *,
     checkpoint: str | None = None,
@@ -134,7 +149,7 @@ def enriched_log(spark: SparkSession, root: str) -> DataFrame:
 
 def start_live_feed(
     spark: SparkSession,
-    lines: str,
+    lines: str | DataFrame,
     root: str,
     *,
     checkpoint: str | None = None,
@@ -152,13 +167,9 @@ def start_live_feed(
     stream = stream.select("value")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        names = subscribers(batch.sparkSession, root)
-        if not names:
-            return
-        batch = batch.persist()
-        for name in names:
-            batch.write.mode("overwrite").parquet(f"{root}/feeds/{name}/batch={batch_id}")
-        batch.unpersist()
+        with _consumed(batch) as kept:
+            for name in subscribers(kept.sparkSession, root):
+                kept.write.mode("overwrite").parquet(f"{root}/feeds/{name}/batch={batch_id}")
 
     return _start(stream, handle, checkpoint or f"{root}/_checkpoint", available_now, processing_time)
 

@@ -1,6 +1,6 @@
-"""Hand-written cases: the game's basic scenarios and the edge rules.
+"""Hand-written cases for the rules of decoding, enrichment, distributions and replays.
 
-Player names, ids and shots below are made up for the tests.
+Players, ids and shots are made up for the tests.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from salvo.operators import decode, distribution, enrich, export, replays, validate
 from salvo.operators.players import latest_players, player_history
+from salvo.plans import jobs, serving
 
 
 def shot(game, match, attacker, hit=True, x=0, y=0, **extra):
@@ -27,18 +28,20 @@ def lines_of(df):
     return sorted((r["key"], r["value"]) for r in df.collect())
 
 
-def test_human_hit_and_ai_miss(make_log):
+def test_shots_take_side_result_and_name_from_their_player(make_log):
     players = make_log([
-        ("gameId:playerId", player("playerId", "Shiba Inu", True), 1, 1),
-        ("gameId:aiId", player("aiId", "Jindo", False), 2, 2),
+        ("fjord:u7", player("u7", "Marisol", True), 1, 5),
+        ("fjord:b2", player("b2", "Bot Gull-2", False), 2, 5),
     ])
     shots = make_log([
-        ("gameId:matchId", shot("gameId", "matchId", "playerId", True, destroyed="Carrier"), 3, 3),
-        ("gameId:matchId", shot("gameId", "matchId", "aiId", False), 4, 4),
+        ("fjord:r1", shot("fjord", "r1", "b2", True, 4, 1, destroyed="Tug"), 10, 9),
+        ("fjord:r1", shot("fjord", "r1", "u7", False, 2, 3), 11, 10),
+        ("fjord:r2", shot("fjord", "r2", "u7", True, 4, 4), 12, 11),
     ])
     assert lines_of(enrich.shot_lines_asof(shots, players)) == [
-        ("gameId:matchId", "ai:miss:0,0:Jindo"),
-        ("gameId:matchId", "human:hit:0,0:Shiba Inu"),
+        ("fjord:r1", "ai:hit:4,1:Bot Gull-2"),
+        ("fjord:r1", "human:miss:2,3:Marisol"),
+        ("fjord:r2", "human:hit:4,4:Marisol"),
     ]
 
 
@@ -46,47 +49,78 @@ def _cells(df):
     return {r["game"]: {c: tuple(v) for c, v in r["cells"].items()} for r in df.collect()}
 
 
-def test_distribution_one_game_and_two_games(make_log):
-    one = make_log([("gameA:matchA", "ai:hit:0,0", 1, 1), ("gameA:matchB", "human:miss:1,3", 2, 2)])
-    assert _cells(distribution.distribution_batch(one)) == {"gameA": {"0,0": (0, 1, 0, 0), "1,3": (0, 0, 1, 0)}}
-    two = make_log([
-        ("gameX:matchA", "human:miss:3,3", 1, 1),
-        ("gameY:matchA", "ai:hit:1,3", 2, 2),
-        ("gameY:matchB", "ai:hit:1,2", 3, 3),
+def test_distribution_sums_matches_of_a_game_and_keeps_games_apart(make_log):
+    log = make_log([
+        ("fjord:r1", "human:hit:4,0:Marisol", 1, 1),
+        ("fjord:r2", "human:hit:4,0:Tove", 2, 2),
+        ("fjord:r2", "ai:miss:4,0:Bot Gull-2", 3, 3),
+        ("delta:r1", "ai:miss:4,0:Bot Tern-9", 4, 4),
     ])
-    assert _cells(distribution.distribution_batch(two)) == {
-        "gameX": {"3,3": (0, 0, 1, 0)},
-        "gameY": {"1,3": (0, 1, 0, 0), "1,2": (0, 1, 0, 0)},
+    assert _cells(distribution.distribution_batch(log)) == {
+        "fjord": {"4,0": (1, 0, 0, 2)},
+        "delta": {"4,0": (1, 0, 0, 0)},
     }
+    steps = {r["seq"]: (r["game"], json.loads(r["value"])) for r in distribution.distribution_changelog(log).collect()}
+    counts = {"ai_miss": 0, "ai_hit": 0, "human_miss": 0, "human_hit": 1}
+    assert steps[1] == ("fjord", {"4,0": counts})
+    assert steps[2] == ("fjord", {"4,0": {**counts, "human_hit": 2}})
+    assert steps[4] == ("delta", {"4,0": {**counts, "human_hit": 0, "ai_miss": 1}})
 
 
-def test_distribution_history_record_by_record(make_log):
-    two = make_log([
-        ("gameX:matchA", "human:miss:3,3", 1, 1),
-        ("gameY:matchA", "ai:hit:1,3", 2, 2),
-        ("gameY:matchB", "ai:hit:1,2", 3, 3),
+def test_replay_grows_by_one_shot_per_line(make_log):
+    log = make_log([
+        ("fjord:r1", "human:miss:0,4:Marisol", 5, 5),
+        ("fjord:r1", "human:hit:1,4:Mari", 6, 6),
+        ("fjord:r1", "ai:hit:3,3:Bot Gull-2", 8, 8),
     ])
-    rows = {r["seq"]: (r["game"], json.loads(r["value"])) for r in distribution.distribution_changelog(two).collect()}
-    zero = {"ai_miss": 0, "ai_hit": 0, "human_miss": 0, "human_hit": 0}
-    assert rows[1] == ("gameX", {"3,3": {**zero, "human_miss": 1}})
-    assert rows[2] == ("gameY", {"1,3": {**zero, "ai_hit": 1}})
-    assert rows[3] == ("gameY", {"1,3": {**zero, "ai_hit": 1}, "1,2": {**zero, "ai_hit": 1}})
+    steps = {r["seq"]: r for r in replays.replay_history(log).collect()}
+    turns = [(False, False, 0, 4), (True, False, 1, 4), (True, True, 3, 3)]
+    for n, (seq, names) in enumerate({5: (None, "Marisol"), 6: (None, "Mari"), 8: ("Bot Gull-2", "Mari")}.items(), 1):
+        assert [tuple(t) for t in steps[seq]["shots"]] == turns[:n]
+        assert (steps[seq]["ai_name"], steps[seq]["human_name"]) == names
+
+
+def test_only_a_single_json_object_is_read(make_log):
+    """The damaged records are made up for the test."""
+    good = ['{"ts":1}', ' \t{"ts":1}\n', '{"data.w":1,"data":{"w":2,"a.b":3},"trace.id":4}']
+    bad = ['{"ts":1} {"ts":2}', '{"ts":1}}', '{"ts":1}] {}', '{"ts":1},{"ts":2}', "[1]", "", '"x"', '{"ts":1}, 5] {}']
+    log = make_log([("g:m", v, i, i) for i, v in enumerate(good + bad)])
+    rows = {r["seq"]: r for r in decode.decode_shots(log).collect()}
+    assert [rows[i]["error"] for i in range(len(rows))] == [None] * 3 + ["malformed_json"] * len(bad)
+    back = {r["seq"]: json.loads(r["value"]) for r in export.export_shot_envelopes(decode.decode_shots(log)).collect()}
+    assert back[2] == json.loads(good[2])
 
 
-def test_replay_record_by_record(make_log):
-    log = make_log([
-        ("gameA:matchA", "ai:hit:0,0:Shiba Inu", 1, 1),
-        ("gameA:matchB", "human:miss:1,3:Jindo", 2, 2),
-        ("gameA:matchB", "ai:miss:2,2:Kishu Ken", 3, 3),
+def test_line_breaks_are_part_of_cells_and_names(make_log):
+    log = make_log([("g:m", "ai:hit:1,3\n", 1, 1), ("g:m", "ai:hit:1,3\n:Ada", 2, 2), ("g:m", "ai:hit:1,3:\n", 3, 3)])
+    rows = {r["seq"]: r for r in decode.parse_shot_lines(log).collect()}
+    assert [rows[i]["for_replay"] for i in (1, 2, 3)] == [False, False, True] and rows[3]["username"] == "\n"
+
+
+def test_rerun_finds_every_shot_in_one_place(make_log, spark, tmp_path):
+    """Player q has no ``human`` today, though it had one when the shot was fired."""
+    players = make_log([
+        ("g:p", player("p", "Ada", True), 1, 1),
+        ("g:q", player("q", "Bo", True), 2, 2),
+        ("g:q", json.dumps({"data": {"uuid": "q"}}), 9, 90),
     ])
-    hist = {r["seq"]: r for r in replays.replay_history(log).collect()}
-    assert [tuple(t) for t in hist[1]["shots"]] == [(True, True, 0, 0)]
-    assert (hist[1]["ai_name"], hist[1]["human_name"]) == ("Shiba Inu", None)
-    assert (hist[2]["ai_name"], hist[2]["human_name"]) == (None, "Jindo")
-    assert [tuple(t) for t in hist[3]["shots"]] == [(False, False, 1, 3), (False, True, 2, 2)]
-    assert (hist[3]["ai_name"], hist[3]["human_name"]) == ("Kishu Ken", "Jindo")
-    changelog = {r["seq"]: json.loads(r["value"]) for r in replays.replay_changelog(log).collect()}
-    assert changelog[2] == {"shots": [{"hit": False, "ai": False, "x": 1, "y": 3}], "ai_name": None, "human_name": "Jindo"}
+    shots = make_log([("g:m", shot("g", "m", who), 10 + i, 10 + i) for i, who in enumerate("pqz")])
+    shots.write.parquet(str(tmp_path / "shots"))
+    players.write.parquet(str(tmp_path / "players"))
+    out = str(tmp_path / "out")
+    lines = jobs.shot_enricher(spark, str(tmp_path / "shots"), str(tmp_path / "players"), out, reprocess=True)
+    rejects = spark.read.parquet(f"{out}/quarantine/shots").collect()
+    assert [r["seq"] for r in lines.collect()] == [10] and [(r["seq"], r["reason"]) for r in rejects] == [(11, "no_human")]
+
+
+def test_requests_may_ask_for_more_replays_than_there_are(make_log, spark):
+    log = make_log([(f"g:m{i}", f"ai:hit:0,0:Bot{i}", i, i) for i in range(3)])
+    requests = spark.createDataFrame(
+        [(1, "/replays", 2147483647, None), (2, "/replays", -4, None), (3, "/replays/{user}", None, "Bot1")],
+        "request_id bigint, endpoint string, count int, user_name string",
+    )
+    served = serving.serve_requests(requests, replays.replay_batch(log), distribution.distribution_batch(log)).collect()
+    assert sorted((r["request_id"], r["item"]) for r in served) == [(1, "g:m0"), (1, "g:m1"), (1, "g:m2"), (3, "g:m1")]
 
 
 def test_rename_delete_asof_versus_snapshot(make_log):

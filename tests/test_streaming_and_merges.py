@@ -152,3 +152,34 @@ def test_compaction_keeps_the_table(spark, tmp_path, make_log):
     whole = make_log([r for c in LINES for r in c])
     assert before != _rows(increments.current_replays(spark, root), "key")
     assert _rows(increments.current_replays(spark, root), "key") == _rows(replays.replay_batch(whole), "key")
+
+
+def test_streams_go_on_after_a_stop_between_table_and_batch_commit(spark, tmp_path):
+    """The stop is made up by taking away the last batch's entry from the stream's commit log."""
+    src, everything = tmp_path / "lines", [r for c in LINES for r in c]
+    write_chunks(src, LINES)
+    batch = spark.createDataFrame(everything, LOG_SCHEMA)
+    for start, current, whole in (
+        (live.start_distribution_stream, increments.current_distribution, distribution.distribution_batch(batch)),
+        (live.start_replay_stream, increments.current_replays, replays.replay_batch(batch)),
+    ):
+        root = tmp_path / f"stopped-{start.__name__}"
+        options = {"available_now": True, "source_options": {"maxFilesPerTrigger": "1"}}
+        live.run_to_end(start(spark, str(src), str(root), **options))
+        commits = root / "_checkpoint" / "commits"
+        last = max(int(f.name) for f in commits.iterdir() if f.name.isdigit())
+        for name in (str(last), f".{last}.crc"):
+            (commits / name).unlink(missing_ok=True)
+        live.run_to_end(start(spark, str(src), str(root), **options))
+        assert _rows(current(spark, str(root)), None) == _rows(whole, None)
+
+
+def test_live_feed_runs_before_anybody_subscribes(spark, tmp_path):
+    src, root = tmp_path / "lines", str(tmp_path / "feed")
+    write_chunks(src, LINES[:1])
+    live.run_to_end(live.start_live_feed(spark, str(src), root, available_now=True))
+    live.subscribe(spark, root, "late")
+    write_chunks(src, LINES[:2])
+    live.run_to_end(live.start_live_feed(spark, str(src), root, available_now=True))
+    new = {r[1] for r in LINES[1]}
+    assert {r["value"] for r in live.feed(spark, root, "late").collect()} == new
