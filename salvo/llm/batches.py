@@ -7,6 +7,8 @@ from collections.abc import Iterator
 import pyarrow as pa
 
 _GROUP = 1 << 20
+#: Rows turned into Python strings at once.
+_ROWS = 1024
 
 
 def by_size(texts: list[str]) -> Iterator[list[str]]:
@@ -25,7 +27,9 @@ def by_size(texts: list[str]) -> Iterator[list[str]]:
 def keyed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[str]]]:
     """Keys and texts of two-column batches, in groups by size; a NULL text is empty."""
     for batch in batches:
-        keys, at = batch.column(0).to_pylist(), 0
-        for group in by_size([t or "" for t in batch.column(1).to_pylist()]):
-            yield keys[at : at + len(group)], group
-            at += len(group)
+        for start in range(0, len(batch), _ROWS):
+            part = batch.slice(start, _ROWS)
+            keys, at = part.column(0).to_pylist(), 0
+            for group in by_size([t or "" for t in part.column(1).to_pylist()]):
+                yield keys[at : at + len(group)], group
+                at += len(group)

@@ -18,6 +18,8 @@ from tokenizers import Tokenizer
 
 #: Words that a worker remembers, about 250 bytes each; later ones are encoded whenever they come.
 _REMEMBERED = 600_000
+#: Words or texts handed to the tokenizer in one call, whose results take far more room than the ids.
+_AT_ONCE = 4096
 
 #: White space next to white space, or control characters that libraries class differently.
 _UNEVEN_SPACE = re.compile(r"\s\s|[\x00\x0b-\x0d\x1c-\x1f\x85]|[^\S \n]")
@@ -47,8 +49,11 @@ class WordEncoder:
         return [next(whole_ids) if words is None else b"".join(map(known, words)) for words in split]
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in encoded]
+        ids = []
+        for at in range(0, len(texts), _AT_ONCE):
+            encoded = self.tokenizer.encode_batch_fast(texts[at : at + _AT_ONCE], add_special_tokens=False)
+            ids += [np.array(e.ids, dtype="<u4").tobytes() for e in encoded]
+        return ids
 
 
 def _bare_words(text: str) -> list[str]:
