@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salvo.operators import audit, decode, distribution, enrich, export, players, replays, validate
+from salvo.operators import audit, decode, distribution, enrich, export, players, replays, reports, validate
 from salvo.plans import jobs, serving
 from salvo.plans.increments import current_distribution, current_players, current_replays
 from salvo.session import run_dir
@@ -226,6 +226,25 @@ def serve_replay_requests(spark: SparkSession, folder: str) -> DataFrame:
     return serving.serve_requests(requests, replays.replay_batch(lines), distribution.distribution_batch(lines))
 
 
+# Game reports --------------------------------------------------------------
+
+
+def unmatched_players_by_game(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.unmatched_players_by_game(_log(spark, folder, SHOTS), _log(spark, folder, PLAYERS))
+
+
+def reconcile_stages(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.reconcile_stages(_log(spark, folder, SHOTS), _log(spark, folder, PLAYERS))
+
+
+def player_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.player_leaderboard(_log(spark, folder, SHOTS), _log(spark, folder, PLAYERS))
+
+
+def targeting_habits(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.targeting_habits(_log(spark, folder, LINES))
+
+
 # Log audits ----------------------------------------------------------------
 
 

@@ -84,6 +84,13 @@ class KeyedTable:
         rows = self.spark.read.parquet(self.rows_path)
         return rows.filter(F.col("version").isin([v for v in versions if v >= base]))
 
+    def merged_rows(self) -> DataFrame | None:
+        """What every merge wrote, with its ``version``, whether compacted since or not."""
+        if not self.versions():
+            return None
+        merges = [int(r["version"]) for r in self._marks() if not r["base"]]
+        return self.spark.read.parquet(self.rows_path).filter(F.col("version").isin(merges))
+
     def current(self) -> DataFrame | None:
         """The newest committed row of each key (``version`` dropped)."""
         rows = self.all_rows()
@@ -124,8 +131,8 @@ class KeyedTable:
     def compact(self) -> int | None:
         """Write the current rows as one new base version; later reads skip older versions.
 
-        The older version folders stay in place for the operator's retention
-        policy; readers no longer list their rows.
+        The older version folders stay in place: ``current`` no longer reads
+        them, but ``merged_rows`` does.
         """
         current = self.current()
         if current is None:
