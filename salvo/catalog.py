@@ -192,16 +192,16 @@ def replay_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def list_replays(spark: SparkSession, folder: str, count: int | None = None) -> DataFrame:
-    return replays.list_replays(replays.replay_batch(_log(spark, folder, LINES)), count)
+    return replays.first_replays(_log(spark, folder, LINES), count)
 
 
 def replays_for_user(spark: SparkSession, folder: str, user: str | None = None) -> DataFrame:
     """Replays of ``user``; by default of the human (else AI) name on the first replay by key."""
-    table = replays.replay_batch(_log(spark, folder, LINES))
+    lines = _log(spark, folder, LINES)
     if user is None:
-        first = replays.list_replays(table, 1).select(F.coalesce("human_name", "ai_name")).first()
+        first = replays.first_replays(lines, 1).select(F.coalesce("human_name", "ai_name")).first()
         user = first[0] if first else None
-    return replays.replays_for_user(table, user)
+    return replays.user_replays(lines, user)
 
 
 def replay_name_index(spark: SparkSession, folder: str) -> DataFrame:

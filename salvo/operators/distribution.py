@@ -35,9 +35,9 @@ def side_result_flags() -> list[tuple[str, F.Column]]:
     ]
 
 
-def count_cells(records: DataFrame) -> DataFrame:
-    """Counters per (game, cell) from rows with ``game, cell, ai, hit``."""
-    return records.groupBy("game", "cell").agg(
+def count_cells(records: DataFrame, *more: str) -> DataFrame:
+    """Counters per (game, cell) from rows with ``game, cell, ai, hit``; ``more`` columns split the groups further."""
+    return records.groupBy("game", *more, "cell").agg(
         *[F.count_if(flag).alias(name) for name, flag in side_result_flags()]
     )
 
@@ -93,31 +93,41 @@ def distribution_document(distribution: DataFrame) -> DataFrame:
     return distribution.agg(F.to_json(games).alias("body"))
 
 
-def distribution_history(lines: DataFrame) -> DataFrame:
+def _carried_counts(recs: DataFrame) -> DataFrame:
+    """``game, slice, c, b_*``: each cell's counters before a slice begins, for all cells named up to its end."""
+    named = count_cells(recs, "slice")
+    grid = named.select("game", "slice").distinct().join(named.select("game", "cell").distinct(), "game")
+    counts = grid.join(named, ["game", "slice", "cell"], "left")
+    w = Window.partitionBy("game", "cell").orderBy("slice")
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    so_far = sum((F.coalesce(F.sum(n).over(w), F.lit(0)) for n in COUNTER_NAMES), F.lit(0))
+    carried = [F.coalesce(F.sum(n).over(before), F.lit(0)).alias(f"b_{n}") for n in COUNTER_NAMES]
+    rows = counts.select("game", "slice", F.col("cell").alias("c"), *carried, so_far.alias("so_far"))
+    return rows.filter("so_far > 0").drop("so_far")
+
+
+def distribution_history(lines: DataFrame, slice_ms: int = 3_600_000) -> DataFrame:
     """Each game's whole distribution after every accepted record.
 
-    Records of a game are ordered by ``(ts_ms, key, seq)``.  Every record is
-    paired with the cells its game names (a many-to-one lookup on game),
-    running counts are taken per (game, cell), and the cells named so far are
-    regrouped per record.  The output is records times cells by nature.
+    Records of a game are ordered by ``(ts_ms, key, seq)`` and cut into slices of ``slice_ms``,
+    so a busy game spreads over many tasks.  A slice starts from the counters that
+    earlier slices add up to, a small table.  Records are shuffled once, to their slice;
+    only there are they paired with the cells, records times cells by nature.
     """
-    recs = distribution_records(lines)
-    game_cells = recs.groupBy("game").agg(F.collect_set("cell").alias("all_cells"))
-    dense = recs.join(game_cells, "game").select(
-        "game", "key", "seq", "ts_ms", "ai", "hit", "cell", F.explode("all_cells").alias("c")
-    )
-    w = Window.partitionBy("game", "c").orderBy("ts_ms", "key", "seq").rowsBetween(
+    recs = distribution_records(lines).withColumn("slice", F.floor(F.col("ts_ms") / slice_ms))
+    dense = recs.repartition("game", "slice").join(_carried_counts(recs), ["game", "slice"])
+    w = Window.partitionBy("game", "slice", "c").orderBy("ts_ms", "key", "seq").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     here = F.col("cell") == F.col("c")
     running = [
-        F.sum(F.when(here & flag, 1).otherwise(0)).over(w).cast("long").alias(name)
-        for name, flag in side_result_flags()
+        (F.col(f"b_{name}") + F.count_if(here & flag).over(w)).alias(name) for name, flag in side_result_flags()
     ]
-    seen = F.sum(F.when(here, 1).otherwise(0)).over(w).alias("seen")
-    counted = dense.select("game", "key", "seq", "ts_ms", "c", *running, seen).filter(F.col("seen") > 0)
+    counted = dense.select("game", "slice", "key", "seq", "ts_ms", "c", *running)
+    counted = counted.filter(sum((F.col(n) for n in COUNTER_NAMES), F.lit(0)) > 0)
     entries = F.collect_list(F.struct(F.col("c"), counters()))
-    return counted.groupBy("game", "key", "seq", "ts_ms").agg(F.map_from_entries(entries).alias("cells"))
+    history = counted.groupBy("game", "slice", "key", "seq", "ts_ms").agg(F.map_from_entries(entries).alias("cells"))
+    return history.drop("slice")
 
 
 def distribution_changelog(lines: DataFrame) -> DataFrame:

@@ -4,14 +4,16 @@ Each merge writes only the rows of the keys it touches to ``rows/version=N``
 and then a commit marker ``_commits/version=N`` naming the increment or
 micro-batch it came from.  Readers take, per key, the row of the newest
 committed version, so untouched keys keep their rows and a half-written
-version is never seen.  Re-merging a committed tag is a no-op, and retrying
-an uncommitted version overwrites it, which makes merges idempotent.
+version is never seen.  Rows are stored by a hash of their keys, so a merge
+reads only the buckets it touches, and every so many merges are compacted into
+one version.  Re-merging a committed tag is a no-op, and retrying an
+uncommitted version overwrites it, which makes merges idempotent.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,8 +30,13 @@ _COMMIT_READ_SCHEMA = T.StructType(
 class KeyedTable:
     """Rows keyed by ``keys``; the newest committed version of each key wins."""
 
-    def __init__(self, spark: SparkSession, root: str, keys: list[str]):
+    def __init__(
+        self, spark: SparkSession, root: str, keys: list[str], *, buckets: int = 32, compact_after: int = 50
+    ):
+        """``buckets`` stays the same for the life of a table; ``compact_after`` merges follow each base version."""
         self.spark = spark
+        self.buckets = buckets
+        self.compact_after = compact_after
         self.root = root.rstrip("/")
         self.keys = list(keys)
         self._marks_seen = None
@@ -91,20 +98,29 @@ class KeyedTable:
         merges = [int(r["version"]) for r in self._marks() if not r["base"]]
         return self.spark.read.parquet(self.rows_path).filter(F.col("version").isin(merges))
 
-    def current(self) -> DataFrame | None:
-        """The newest committed row of each key (``version`` dropped)."""
+    def current(self, buckets: list[int] | None = None) -> DataFrame | None:
+        """The newest committed row of each key (``version`` dropped), of all ``buckets`` or some."""
         rows = self.all_rows()
         if rows is None:
             return None
+        if buckets is not None:
+            rows = rows.filter(F.col("bucket").isin(buckets))
         w = Window.partitionBy(*self.keys).orderBy(F.col("version").desc())
         latest = rows.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1)
-        return latest.drop("_rank", "version")
+        return latest.drop("_rank", "version", "bucket")
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
+
+    def _write(self, rows: DataFrame, version: int) -> None:
+        placed = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+        placed.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.rows_path}/version={version}")
 
     def current_for(self, touched: DataFrame) -> DataFrame | None:
         """Current rows of the keys in ``touched`` only (a null-safe semi-join on the keys)."""
-        cur = self.current()
-        if cur is None:
+        if not self.versions():
             return None
+        cur = self.current([r[0] for r in touched.select(self._bucket()).distinct().collect()])
         wanted = touched.select(*[F.col(k).alias(f"_t_{k}") for k in self.keys]).distinct()
         same = [cur[k].eqNullSafe(wanted[f"_t_{k}"]) for k in self.keys]
         cond = same[0]
@@ -119,8 +135,10 @@ class KeyedTable:
         if tag in commits:
             return commits[tag]
         version = max(commits.values(), default=0) + 1
-        rows.write.mode("overwrite").parquet(f"{self.rows_path}/version={version}")
+        self._write(rows, version)
         self._mark(version, tag)
+        if version - self.base_version() >= self.compact_after:
+            self.compact()
         return version
 
     def _mark(self, version: int, tag: str, base: bool = False) -> None:
@@ -138,11 +156,6 @@ class KeyedTable:
         if current is None:
             return None
         version = max(self.commits().values(), default=0) + 1
-        current.write.mode("overwrite").parquet(f"{self.rows_path}/version={version}")
+        self._write(current, version)
         self._mark(version, f"compact-{version}", base=True)
         return version
-
-    def commit_at(self, rows: DataFrame, version: int, tag: str | None = None) -> None:
-        """Write ``rows`` as version ``version`` (a micro-batch id); a retry overwrites it."""
-        rows.write.mode("overwrite").parquet(f"{self.rows_path}/version={version}")
-        self._mark(version, str(tag if tag is not None else version))

@@ -214,6 +214,8 @@ def test_list_and_search(make_log):
     assert [replays.list_replays(table, c).count() for c in (None, 0, -1, 99)] == [12, 0, 0, 13]
     assert [r["key"] for r in replays.replays_for_user(table, "Bot3").collect()] == ["g:m03"]
     assert replays.replays_for_user(table, None).count() == 0
+    assert [r["key"] for r in replays.first_replays(log, 3).collect()] == ["g:m00", "g:m01", "g:m02"]
+    assert [r["key"] for r in replays.user_replays(log, "Bot3").collect()] == ["g:m03"]
 
 
 def test_lenient_json_and_round_trip(make_log):

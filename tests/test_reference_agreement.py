@@ -102,6 +102,22 @@ def test_history_ends_at_batch(spark, folder):
     assert {g: v[1] for g, v in last.items()} == R.distribution(_rows(folder, "shot_lines"))
 
 
+@pytest.mark.parametrize("slice_ms", [1, 90_000_000])
+def test_history_is_right_after_every_record(spark, data_root, slice_ms):
+    lines = read_log(spark, table_path(os.path.join(data_root, "sf0.001"), "shot_lines")).filter("seq % 5 = 0")
+    rows = sorted((r.asDict() for r in lines.collect() if r["key"]), key=lambda r: (r["ts_ms"], r["key"], r["seq"]))
+    got = {r["seq"]: (r["game"], r["cells"]) for r in distribution.distribution_history(lines, slice_ms).collect()}
+    assert len(got) > 100
+    counts = {}
+    for r in R.one_per_seq(rows):
+        for game, cells in R.distribution([r]).items():
+            seen = counts.setdefault(game, {})
+            for cell, added in cells.items():
+                seen[cell] = tuple(a + b for a, b in zip(seen.get(cell, (0, 0, 0, 0)), added, strict=True))
+            assert got.pop(r["seq"]) == (game, seen)
+    assert not got
+
+
 def test_counts_sum_to_accepted_records(spark, folder):
     lines = read_log(spark, table_path(folder, "shot_lines"))
     totals = distribution.game_totals(distribution.cell_counts(lines)).collect()

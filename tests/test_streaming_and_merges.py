@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,6 +13,7 @@ from salvo.operators import distribution, enrich, replays
 from salvo.operators.players import LATEST_PLAYER_COLUMNS, latest_players
 from salvo.plans import increments
 from salvo.schemas import LOG_SCHEMA
+from salvo.sources.keyed_table import KeyedTable
 from salvo.streaming import jobs as live
 
 ARROW_LOG = pa.schema([("key", pa.string()), ("value", pa.string()), ("seq", pa.int64()), ("ts_ms", pa.int64())])
@@ -154,6 +156,18 @@ def test_compaction_keeps_the_table(spark, tmp_path, make_log):
     assert _rows(increments.current_replays(spark, root), "key") == _rows(replays.replay_batch(whole), "key")
 
 
+def test_table_compacts_itself_and_reads_touched_buckets(spark, tmp_path, capsys):
+    table = KeyedTable(spark, str(tmp_path / "table"), ["key"], buckets=8, compact_after=2)
+    for n in range(5):
+        table.commit(spark.createDataFrame([(k, n) for k in ["a", None, f"k{n}"]], "key string, n int"), f"t{n}")
+    assert table.base_version() == 6 and len(table.merged_rows().select("version").distinct().collect()) == 5
+    assert {r["key"]: r["n"] for r in table.current().collect()} == {"a": 4, None: 4} | {f"k{n}": n for n in range(5)}
+    touched = table.current_for(spark.createDataFrame([(None,), ("k1",), ("new",)], "key string"))
+    assert {(r["key"], r["n"]) for r in touched.collect()} == {(None, 4), ("k1", 1)}
+    touched.explain("formatted")
+    assert re.search(r"PartitionFilters: .*bucket#\d+ IN \(|PartitionFilters: .*bucket#\d+ = ", capsys.readouterr().out)
+
+
 def test_streams_go_on_after_a_stop_between_table_and_batch_commit(spark, tmp_path):
     """The stop is made up by taking away the last batch's entry from the stream's commit log."""
     src, everything = tmp_path / "lines", [r for c in LINES for r in c]
