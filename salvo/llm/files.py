@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 
 from pyarrow import NativeFile, fs
+from pyspark.sql import DataFrame
 
 
 def new_file(folder: str, ending: str) -> str:
@@ -27,3 +28,11 @@ def open_stored(address: str) -> NativeFile:
     """Open a stored file for reading at any place."""
     store, path = fs.FileSystem.from_uri(address)
     return store.open_input_file(path)
+
+
+def one_task_each(files: DataFrame) -> DataFrame:
+    """Spread a table of files so that each is read by its own task.
+
+    The number is given, as Spark would otherwise merge these few short rows, and with them all reading, into one task.
+    """
+    return files.repartition(max(1, files.count()))

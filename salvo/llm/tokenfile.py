@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salvo.llm.batches import keyed_texts
-from salvo.llm.files import new_file, open_new, open_stored
+from salvo.llm.files import new_file, one_task_each, open_new, open_stored
 from salvo.llm.storage import stored
 from salvo.llm.wordids import encoder
 from salvo.session import run_dir
@@ -120,5 +120,5 @@ def read_token_files(files: DataFrame) -> DataFrame:
                 columns = [pa.array(c, pa.int64()) for c in zip(*rows, strict=True)]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    spread = files.select("file", "start").repartition("file")
+    spread = one_task_each(files.select("file", "start"))
     return spread.mapInArrow(run, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")

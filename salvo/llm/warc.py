@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salvo.llm.exact_dedup import sha256_of
-from salvo.llm.files import new_file, open_new, open_stored
+from salvo.llm.files import new_file, one_task_each, open_new, open_stored
 from salvo.llm.storage import stored
 from salvo.session import run_dir
 
@@ -166,7 +166,7 @@ def read_archives(files: DataFrame) -> DataFrame:
                     columns, ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
                 )
 
-    return files.select("file").repartition("file").mapInArrow(
+    return one_task_each(files.select("file")).mapInArrow(
         run,
         "page_id bigint, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint",
     )
