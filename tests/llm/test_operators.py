@@ -228,7 +228,10 @@ def test_benchmark_items_are_found_with_words_replaced(spark):
     assert decontaminate.benchmark_overlaps(docs, benchmark.limit(0)).count() == 0
 
 
-def test_text_scores_are_probabilities_of_the_learned_words(spark):
+@pytest.mark.parametrize("frequent", [1 << 17, 8])
+def test_text_scores_are_probabilities_of_the_learned_words(spark, monkeypatch, frequent):
+    monkeypatch.setattr(ngram, "_FREQUENT", frequent)
+    monkeypatch.setattr(ngram, "_FREQUENT_PAIRS", frequent)
     texts = ["the cat sat", "the dog sat", "a cat ran", "the cat ran"] * 30 + ODD_TEXTS
     docs = documents(spark, texts)
     model = ngram.learn(docs)
@@ -239,8 +242,31 @@ def test_text_scores_are_probabilities_of_the_learned_words(spark):
         words = ngram.tokens(text or "")
         base = sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in words)
         assert found[i]["n_tokens"] == found[i]["n_known"] == len(words) and abs(found[i]["base_score"] - base) < 1e-6
-    per_count, constant = model.after.value
-    frequent = model.frequent.value
-    whole = (per_count[:, frequent.classes] * frequent.counts + constant[:, None]).sum(axis=1) + constant
-    assert abs(whole - 1).max() < 1e-6
     assert found[0]["score"] > found[0]["base_score"]
+    pairs, after = ngram.Counter(), ngram.Counter()
+    for text in texts:
+        words = ngram.tokens(text or "")
+        pairs.update(zip([b"", *words], words, strict=False))
+    for (before, _), n in pairs.items():
+        after[before] += n
+
+    def chance(before, word):
+        bigram, unigram, uniform = model.weights[:, after[before].bit_length()]
+        seen = pairs[before, word] / max(after[before], 1)
+        return bigram * seen + unigram * counts[word] / total + uniform / (len(counts) + 1)
+
+    for before in [*counts, b"never learned"]:
+        assert abs(sum(chance(before, w) for w in [*counts, b"never learned"]) - 1) < 1e-6
+    new = ["cat the never learned", "ran sat dog"]
+    scored = by_id(ngram.score(documents(spark, new), model))
+    for text, row in [*((t, found[i]) for i, t in enumerate(texts)), *((t, scored[i]) for i, t in enumerate(new))]:
+        words = ngram.tokens(text or "")
+        assert abs(row["score"] - sum(math.log10(chance(*p)) for p in zip([b"", *words], words, strict=False))) < 1e-6
+
+
+def test_pairs_of_rare_words_count(spark):
+    words = [f"w{i}" for i in range(3000)]
+    texts = [f"{a} {b}" for a, b in zip(words[::2], words[1::2], strict=True)] * 4
+    model = ngram.learn(documents(spark, texts))
+    found = by_id(ngram.score(documents(spark, ["w2900 w2901", "w2900 w2903"]), model))
+    assert found[0]["score"] > found[1]["score"] + 1
