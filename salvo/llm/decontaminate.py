@@ -4,10 +4,14 @@ Spaced seeds are word windows that ignore fixed positions, so a replaced word at
 position leaves the hash as it was.  The seeds of all documents are looked up among the
 benchmark's, and around each hit the document and the item are laid side by side: they
 overlap where at least four fifths of a long enough stretch of words agree.
+
+In scripts written without spaces, each letter counts as a word.  An item too short for a
+seed is looked up as a whole.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +28,14 @@ from salvo.llm.storage import stored
 MASKS = ("111111", "1101111", "11110011", "1110111")
 _FILTER_BITS = 1 << 26
 _SHORTEST = 13
+_SHORTEST_MASK = min(map(len, MASKS))
+
+#: Thai, Lao, Tibetan, Burmese, Khmer, Tai and Javanese letters, kana and Han.
+_UNSPACED = re.compile(
+    "([\u0e01-\u0e4e\u0e81-\u0ece\u0edc-\u0edf\u0f40-\u0fbc\u1000-\u109f\u1780-\u17d3\u1950-\u19df\u1a20-\u1aad"
+    "\u3005-\u3007\u3041-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\ua980-\ua9c0\ua9e0-\ua9fe\uaa60-\uaadf"
+    "\uf900-\ufaff\uff66-\uff9f\U0001b000-\U0001b16f\U00020000-\U0003ffff])"
+)
 
 _LETTERS = bytes.maketrans(
     bytes(range(65, 91)) + bytes(b for b in range(128) if not chr(b).isalnum()),
@@ -32,7 +44,9 @@ _LETTERS = bytes.maketrans(
 
 
 def word_hashes(text: str) -> np.ndarray:
-    """A 64-bit hash per word; case and punctuation of ASCII do not count."""
+    """A 64-bit hash per word, or letter of a script without spaces; case and punctuation of ASCII do not count."""
+    if not text.isascii():
+        text = _UNSPACED.sub(r" \1 ", text)
     words = text.encode().translate(_LETTERS).split()
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
@@ -49,10 +63,12 @@ def seeds(words: np.ndarray, mask: str) -> np.ndarray:
     return mixed
 
 
-def _seed_table(texts: DataFrame, key: str, known: object | None = None) -> DataFrame:
+def _seed_table(texts: DataFrame, key: str, known: object | None = None, short: tuple[int, ...] = ()) -> DataFrame:
     """``key, words, seeds``: word hashes and ``seed, place`` pairs of each text.
 
     ``known`` is a broadcast bitmap: only seeds in it are kept, and texts without any are left out.
+    Then ``short`` has the lengths of items without a mask, and the first of equal windows of such a length is kept.
+    Without ``known``, a text too short for all masks has itself as its seed.
     """
     place = pa.struct([("seed", pa.int64()), ("place", pa.int64())])
 
@@ -63,13 +79,16 @@ def _seed_table(texts: DataFrame, key: str, known: object | None = None) -> Data
             for name, text in zip(keys, group, strict=True):
                 words = word_hashes(text)
                 found = []
-                for mask in MASKS:
+                whole = (len(words),) if bitmap is None and 0 < len(words) < _SHORTEST_MASK else short
+                for mask in (*MASKS, *("1" * n for n in whole)):
                     marks = seeds(words, mask)
                     if bitmap is None:
                         at = np.arange(len(marks))
                     else:
                         bits = marks % np.uint64(_FILTER_BITS)
                         at = np.flatnonzero(bitmap[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1)
+                        if len(mask) < _SHORTEST_MASK:
+                            at = at[np.unique(marks[at], return_index=True)[1]]
                     found += zip(marks[at].view(np.int64).tolist(), at.tolist(), strict=True)
                 if found or bitmap is None:
                     rows.append((name, words.view(np.int64), [{"seed": s, "place": p} for s, p in found]))
@@ -118,12 +137,14 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``start`` is the overlap's first word in the document, ``words`` its length and ``agreeing`` how many
     words are the same.  An overlap has at least 13 words, or four fifths of a shorter item.
-    A document has one row per item, the longest overlap.  NULL and empty texts overlap with
-    nothing, nor do items of fewer than six words; empty tables give an empty result.
+    An item of fewer than six words must occur as a whole.  A document has one row per item, the
+    longest overlap.  NULL and empty texts overlap with nothing; empty tables give an empty result.
     """
     items = stored(_seed_table(benchmark, "item_id"), "benchmark-seeds")
     known = docs.sparkSession.sparkContext.broadcast(_bitmap(items))
-    suspects = stored(_seed_table(docs, "doc_id", known), "document-seeds")
+    lengths = items.select(F.size("words").alias("n")).filter(F.col("n").between(1, _SHORTEST_MASK - 1)).distinct()
+    short = tuple(sorted(r["n"] for r in lengths.collect()))
+    suspects = stored(_seed_table(docs, "doc_id", known, short), "document-seeds")
 
     def placed(table: DataFrame, key: str, place: str) -> DataFrame:
         return table.select(key, F.explode("seeds").alias("s")).select(key, "s.seed", F.col("s.place").alias(place))

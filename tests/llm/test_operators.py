@@ -228,6 +228,15 @@ def test_benchmark_items_are_found_with_words_replaced(spark):
     assert decontaminate.benchmark_overlaps(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_items_and_those_without_spaces_are_found(spark):
+    items = ["床前明月光疑是地上霜举头望明月低头思故乡", "สวัสดีครับวันนี้อากาศดีมาก", "Zebra crossing ahead", "東京", "!"]
+    texts = [f"他说{items[0]}然后走了", f"เขาพูดว่า{items[1]}แล้วไป", "a zebra crossing, ahead: zebra crossing ahead", "私は東京へ行く"]
+    others = ["ahead crossing zebra", "京東 zebra crossing", "今天天气很好我们去公园", *ODD_TEXTS]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    found = decontaminate.benchmark_overlaps(documents(spark, texts + others), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"], r["start"]) for r in found} == {(0, 0, 2), (1, 1, 9), (2, 2, 1), (3, 3, 2)}
+
+
 @pytest.mark.parametrize("frequent", [1 << 17, 8])
 def test_text_scores_are_probabilities_of_the_learned_words(spark, monkeypatch, frequent):
     monkeypatch.setattr(ngram, "_FREQUENT", frequent)
