@@ -73,19 +73,19 @@ def best_fit(lengths: np.ndarray, limit: int) -> np.ndarray:
 def improve(lengths: np.ndarray, bins: np.ndarray, limit: int) -> np.ndarray:
     """Empty the least filled bins into the others, as long as the sum of squared fills grows.
 
-    The bins give in turn, emptiest first, until a whole turn empties none, or
+    The bins give in turn, emptiest first, until a whole turn moves nothing, or
     no more bins are left than the items' total length needs.
     """
     bins = bins.copy()
     fill = np.bincount(bins, lengths).astype(np.int64)
     items = np.flatnonzero(fill[bins] < limit)
     needed = -(-int(lengths.sum()) // limit)
-    before = len(fill) + 1
-    while needed < np.count_nonzero(fill) < before:
-        before = np.count_nonzero(fill)
+    moved = True
+    while moved and np.count_nonzero(fill) > needed:
+        moved = False
         for donor in np.argsort(fill, kind="stable").tolist():
             while 0 < fill[donor] < limit and _give(donor, lengths, bins, fill, items, limit):
-                pass
+                moved = True
     return bins
 
 

@@ -185,6 +185,13 @@ def test_exchanges_save_bins_where_best_fit_leaves_room():
     assert len(set(better)) < len(set(first)) and np.bincount(better, lengths).max() <= 4096
 
 
+@pytest.mark.parametrize(("low", "high", "most"), [(900, 2000, 152), (700, 1500, 110)])
+def test_exchanges_go_on_after_a_turn_that_empties_no_bin(low, high, most):
+    lengths = np.random.default_rng(1).integers(low, high, 400)
+    better = packing.improve(lengths, packing.best_fit(lengths, 4096), 4096)
+    assert len(set(better)) <= most and np.bincount(better, lengths).max() <= 4096
+
+
 def test_token_files_give_back_what_was_written(spark):
     name = vocabulary("byte_bpe_50k.json")
     files = tokenfile.write_token_files(documents(spark, ODD_TEXTS).repartition(3), name)
