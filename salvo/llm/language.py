@@ -21,6 +21,7 @@ from salvo.llm.batches import by_size
 
 UNDETERMINED = "und"
 _BUCKETS = 1 << 16
+_CODE_POINTS = 0x110000
 _SMOOTHING = 0.5
 _FOREIGN_SCRIPT = -20.0
 
@@ -51,17 +52,23 @@ SCRIPTS = [
     (0xD7B0, "other"),
     (0xF900, "han"),
     (0xFB00, "other"),
+    (0x1B000, "kana"),
+    (0x1B170, "other"),
+    (0x20000, "han"),
+    (0x40000, "other"),
 ]
 SCRIPT_NAMES = sorted({name for _, name in SCRIPTS})
 
 
 @cache
 def _characters() -> tuple[np.ndarray, np.ndarray]:
-    """Per code point below 2^16: its lower-case letter (0 for what is no letter) and its script."""
-    lower = [ord(c.lower()) if c.isalpha() and len(c.lower()) == 1 else ord(c) * c.isalpha() for c in map(chr, range(_BUCKETS))]
+    """Per code point: its lower-case letter (0 for what is no letter) and its script."""
+    lower = np.zeros(_CODE_POINTS, dtype=np.uint32)
+    for c in filter(str.isalpha, map(chr, range(_CODE_POINTS))):
+        lower[ord(c)] = ord(c.lower()) if len(c.lower()) == 1 else ord(c)
     starts = np.array([start for start, _ in SCRIPTS])
     names = np.array([SCRIPT_NAMES.index(name) for _, name in SCRIPTS], dtype=np.uint8)
-    return np.array(lower, dtype=np.uint32), names[np.searchsorted(starts, np.arange(_BUCKETS), "right") - 1]
+    return lower, names[np.searchsorted(starts, np.arange(_CODE_POINTS), "right") - 1]
 
 
 @dataclass
@@ -77,7 +84,7 @@ class Words:
 def words_of(texts: str) -> Words:
     """Words are runs of letters; each letter has the trigram around it, cut off at the word's ends."""
     lower, script = _characters()
-    points = np.minimum(np.frombuffer(texts.encode("utf-32-le", "surrogatepass"), "<u4"), _BUCKETS - 1)
+    points = np.frombuffer(texts.encode("utf-32-le", "surrogatepass"), "<u4")
     letters = np.concatenate([[0], lower[points], [0]]).astype(np.uint32)
     places = np.flatnonzero(letters[1:-1])
     mixed = letters[places] * np.uint32(0x9E3779B1)

@@ -154,6 +154,14 @@ def test_mixed_languages_are_labelled_by_span(spark):
     assert und == {0, 1, 2, 9} and language.identify(docs, language.learn(docs.limit(0))).count() == len(texts)
 
 
+def test_letters_of_all_planes_have_a_language(spark):
+    adlam, osage = "𞤢𞤣𞤤𞤢𞤥 𞤨𞤵𞤤𞤢𞤪", "𐓷𐓘𐓻𐓘𐓻𐓟"
+    docs = documents(spark, ["the cat and the dog", adlam, osage, "𠀀𠀁𠀂", "😀 123"], {0: "en", 1: "ff"})
+    found = by_id(language.identify(docs, language.learn(docs)))
+    assert [found[i]["language"] for i in range(2)] == ["en", "ff"]
+    assert [i for i, r in found.items() if r["language"] == language.UNDETERMINED] == [4]
+
+
 def test_word_ids_equal_those_of_whole_texts():
     rng = random.Random(4)
     parts = list("aB's \n\t.,!é9Σσİ中") + ["  ", "<|endoftext|>", "\x1c", "́"]
