@@ -116,7 +116,12 @@ def equal_texts(docs: DataFrame, digest: Callable[[Column], Column] = sha256_of)
 def drop_equal_texts(docs: DataFrame) -> DataFrame:
     """``docs`` without the documents that a later equal text replaces; all columns stay as they are.
 
-    Rows without an id are kept.
+    Rows without an id are kept.  Of rows that repeat an id and its text one stays.
     """
-    dropped = equal_texts(docs).filter(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    key = ["doc_id", "_text_digest"]
+    copies = equal_texts(docs).filter("group_size > 1").withColumnRenamed("digest", key[1])
+    groups = copies.groupBy(key).agg(F.min("kept").alias("kept"), F.count(F.lit(1)).alias("rows"))
+    changed = stored(groups.filter("not kept or rows > 1"), "copies")
+    marked = docs.withColumn(key[1], sha256_of(folded(F.col("text"))))
+    repeated = marked.join(changed.filter("kept"), key, "left_semi").dropDuplicates(key)
+    return marked.join(changed, key, "left_anti").unionByName(repeated).select(docs.columns)

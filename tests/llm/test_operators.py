@@ -74,6 +74,13 @@ def test_equal_texts_keep_the_largest_id_even_when_digests_clash(spark, weak):
         assert (found[i]["keep_id"], found[i]["group_size"], found[i]["kept"]) == (max(same), len(same), i == max(same))
 
 
+def test_rows_that_repeat_an_id_lose_only_copies(spark):
+    rows = [(1, "a"), (1, "a"), (1, "only here"), (2, "A"), (3, "b"), (3, "b"), (None, "b"), (None, "b"), (4, None), (5, "")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    left = [tuple(r) for r in exact_dedup.drop_equal_texts(docs).collect()]
+    assert sorted(left, key=str) == sorted([(1, "only here"), (2, "A"), (3, "b"), (None, "b"), (None, "b"), (5, "")], key=str)
+
+
 def test_retained_state_outlives_a_restart(spark, tmp_path):
     folder = str(tmp_path / "in")
     rows = spark.createDataFrame([(1, "a", "f"), (2, "a", "f"), (3, "b", "f")], "doc_id bigint, digest string, locator string")
