@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salvo.operators import audit, decode, distribution, enrich, export, players, replays, reports, validate
-from salvo.plans import jobs, serving
+from salvo.plans import jobs, past_serving, serving
+from salvo.plans.activity import current_activity
 from salvo.plans.increments import current_distribution, current_players, current_replays
 from salvo.session import run_dir
 from salvo.sources.logs import read_log, read_requests, table_path
@@ -83,6 +84,10 @@ def shot_enricher_reprocess(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.shot_enricher(spark, *_paths(folder), run_dir(spark, "shot_enricher_reprocess"), reprocess=True)
 
 
+def strict_enricher_runs(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.strict_enricher(spark, *_paths(folder), run_dir(spark, "strict_enricher"))
+
+
 def enrich_shots_asof(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.enrich_shots_asof(_log(spark, folder, SHOTS), _log(spark, folder, PLAYERS)).select(
         *enrich.ENRICHED_COLUMNS
@@ -226,6 +231,13 @@ def serve_replay_requests(spark: SparkSession, folder: str) -> DataFrame:
     return serving.serve_requests(requests, replays.replay_batch(lines), distribution.distribution_batch(lines))
 
 
+def serve_requests_live(spark: SparkSession, folder: str) -> DataFrame:
+    lines, root = _log(spark, folder, LINES), run_dir(spark, "serve_requests_live")
+    matches = jobs.write_table(past_serving.match_history(lines), f"{root}/matches")
+    games = jobs.write_table(past_serving.game_history(lines), f"{root}/games")
+    return past_serving.serve_requests_live(read_requests(spark, table_path(folder, REQUESTS)), matches, games)
+
+
 # Game reports --------------------------------------------------------------
 
 
@@ -287,6 +299,12 @@ def stream_latest_players(spark: SparkSession, folder: str) -> DataFrame:
     return current_players(spark, root)
 
 
+def live_player_activity(spark: SparkSession, folder: str) -> DataFrame:
+    root = run_dir(spark, "live_player_activity")
+    live.run_to_end(live.start_activity_stream(spark, table_path(folder, SHOTS), root, available_now=True))
+    return current_activity(spark, root)
+
+
 def live_shot_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Feed two subscribers from one stream and return what the first received."""
     root = run_dir(spark, "live_shot_feed")

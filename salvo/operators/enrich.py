@@ -8,10 +8,8 @@ player log's *record keys*.  Two lookups are offered:
 * **snapshot**: today's player table, which is what a rerun after a reset
   sees, since every player is loaded before the first shot.
 
-Both are equi-joins on the player key.  The as-of lookup adds a range
-condition on the versions' validity intervals, so a shot meets at most one
-version and no per-key window over all shots is needed; a hot player's shots
-are split across tasks by adaptive skew-join handling.
+The snapshot is an equi-join on the player key.  The as-of lookup runs along each
+player's shots and versions in time order; see ``match_asof``.
 """
 
 from __future__ import annotations
@@ -22,15 +20,16 @@ from pyspark.sql import functions as F
 from salvo.functions.keys import cell_text, game_of_key, player_key
 from salvo.functions.lines import format_line
 from salvo.operators.decode import decode_shot_values
-from salvo.operators.players import latest_players, player_versions
+from salvo.operators.players import VERSION_FIELDS, decoded_players, latest_players, player_versions
+from salvo.operators.running import running
+from salvo.sources.tables import stored
 
 ENRICHED_COLUMNS = ["key", "seq", "ts_ms", "ai", "hit", "x", "y", "cell", "username"]
 LINE_LOG_COLUMNS = ["key", "value", "seq", "ts_ms"]
 
-_SHOT_FIELDS = ["key", "seq", "ts_ms", "game", "attacker", "hit", "x", "y", "has_origin"]
-
-
-DECODED_SHOT_FIELDS = _SHOT_FIELDS + ["value", "error", "has_data"]
+DECODED_SHOT_FIELDS = [
+    "key", "seq", "ts_ms", "game", "attacker", "hit", "x", "y", "has_origin", "has_data", "error",
+]
 
 
 def decoded_shots(shot_log: DataFrame) -> DataFrame:
@@ -38,20 +37,26 @@ def decoded_shots(shot_log: DataFrame) -> DataFrame:
 
     Copies are dropped before any filter on decoded columns: the aggregate
     keeps such filters from being pushed into the scan, where they would
-    inline the whole decoding a second time.  Jobs that use the result
-    several times persist it, so each record is decoded once.
+    inline the whole decoding a second time.  The undecoded value is left
+    behind; the few jobs that report it fetch it by ``seq``.
     """
     return decode_shot_values(shot_log).select(*DECODED_SHOT_FIELDS).dropDuplicates(["seq"])
 
 
-def readable_shots(shot_log: DataFrame, keep_value: bool = False, decoded: DataFrame | None = None) -> DataFrame:
+def readable() -> Column:
+    """The record decodes without error and has ``data``."""
+    return F.col("error").isNull() & F.col("has_data")
+
+
+def _keyed_shots(shot_log: DataFrame) -> DataFrame:
+    """Shot records with a key; unreadable ones get no player key, so they meet no player."""
+    shots = decoded_shots(shot_log).filter(F.col("key").isNotNull())
+    return shots.withColumn("player_key", F.when(readable(), player_key(F.col("game"), F.col("attacker"))))
+
+
+def readable_shots(shot_log: DataFrame) -> DataFrame:
     """Shots with a key that decode without error and have ``data``; one per seq."""
-    cols = _SHOT_FIELDS + (["value"] if keep_value else [])
-    shots = decoded if decoded is not None else decoded_shots(shot_log)
-    readable = F.col("key").isNotNull() & F.col("error").isNull() & F.col("has_data")
-    return shots.filter(readable).select(*cols).withColumn(
-        "player_key", player_key(F.col("game"), F.col("attacker"))
-    )
+    return _keyed_shots(shot_log).filter(readable())
 
 
 def _player_side(df: DataFrame, prefix: str) -> DataFrame:
@@ -59,25 +64,39 @@ def _player_side(df: DataFrame, prefix: str) -> DataFrame:
 
 
 def match_asof(
-    shots: DataFrame, player_log: DataFrame | None, prefix: str = "p_", players: DataFrame | None = None
+    shots: DataFrame,
+    player_log: DataFrame | None,
+    prefix: str = "p_",
+    players: DataFrame | None = None,
+    **cut: int,
 ) -> DataFrame:
-    """Left-join each shot to the player version valid at its ``ts_ms``.
+    """Give each shot the player version that is current at its ``ts_ms``.
 
-    Adds the version's columns with ``prefix``; all NULL when no record of
-    the key is at or before the shot.  A matched delete has ``deleted`` true.
+    That is the last readable record of its player key by ``(ts_ms, seq)``, a record
+    at the shot's own time included.  Adds ``key`` and the version's fields with
+    ``prefix``; all NULL when the key has no record yet.  A matched delete has ``deleted`` true.
     ``players`` may hold already decoded player records instead of the log.
-    """
-    p = _player_side(player_versions(player_log, players), prefix)
 
-    def col(name: str) -> Column:
-        return F.col(f"{prefix}{name}")
-
-    cond = (
-        (F.col("player_key") == col("key"))
-        & (col("valid_from_ms") <= F.col("ts_ms"))
-        & (col("valid_to_ms").isNull() | (F.col("ts_ms") < col("valid_to_ms")))
+    Shots and versions form one sequence per player, and every shot takes the last
+    version before it.  So the work grows with their number, not with shots times
+    versions, and a player with very many of both is cut into slices (see
+    ``running``, which ``cut`` is for).
+    """
+    if players is None:
+        players = decoded_players(player_log)
+    version = F.struct("key", *VERSION_FIELDS)
+    versions = players.filter(F.col("error").isNull() & F.col("key").isNotNull()).select(
+        F.col("key").alias("player_key"), "ts_ms", "seq", F.lit(0).alias("_asks"), version.alias("_version")
+    )
+    asking = shots.withColumn("_asks", F.lit(1))
+    events = stored(asking.unionByName(versions, allowMissingColumns=True), "player-events")
+    known = running(
+        events.filter(F.col("player_key").isNotNull()), "player_key", ["ts_ms", "_asks", "seq"], last=("_version",), **cut
     )
-    return shots.join(p, cond, "left")
+    without_key = events.filter(F.col("player_key").isNull())
+    answered = known.filter("_asks = 1").unionByName(without_key)
+    fields = [F.col("_version")[c].alias(f"{prefix}{c}") for c in ("key", *VERSION_FIELDS)]
+    return answered.select(*shots.columns, *fields)
 
 
 def match_snapshot(shots: DataFrame, player_log: DataFrame, prefix: str = "s_") -> DataFrame:
@@ -121,19 +140,14 @@ def _enriched(joined: DataFrame, prefix: str) -> DataFrame:
     return joined.filter(ok).select(*enriched_columns(prefix), "player_key")
 
 
-def enrich_shots_asof(
-    shot_log: DataFrame,
-    player_log: DataFrame | None,
-    decoded: DataFrame | None = None,
-    players: DataFrame | None = None,
-) -> DataFrame:
+def enrich_shots_asof(shot_log: DataFrame, player_log: DataFrame) -> DataFrame:
     """Shots joined to the player version current when they were fired."""
-    return _enriched(match_asof(readable_shots(shot_log, decoded=decoded), player_log, players=players), "p_")
+    return _enriched(match_asof(readable_shots(shot_log), player_log), "p_")
 
 
-def enrich_shots_snapshot(shot_log: DataFrame, player_log: DataFrame, decoded: DataFrame | None = None) -> DataFrame:
+def enrich_shots_snapshot(shot_log: DataFrame, player_log: DataFrame) -> DataFrame:
     """Shots joined to today's version of their player."""
-    return _enriched(match_snapshot(readable_shots(shot_log, decoded=decoded), player_log), "s_")
+    return _enriched(match_snapshot(readable_shots(shot_log), player_log), "s_")
 
 
 def to_lines(enriched: DataFrame) -> DataFrame:
@@ -142,45 +156,77 @@ def to_lines(enriched: DataFrame) -> DataFrame:
     return enriched.select("key", value.alias("value"), "seq", "ts_ms")
 
 
-def shot_lines_asof(
-    shot_log: DataFrame,
-    player_log: DataFrame | None,
-    decoded: DataFrame | None = None,
-    players: DataFrame | None = None,
-) -> DataFrame:
+def shot_lines_asof(shot_log: DataFrame, player_log: DataFrame) -> DataFrame:
     """The enriched shot log a live enricher writes: ``side:result:cell:name`` per shot."""
-    return to_lines(enrich_shots_asof(shot_log, player_log, decoded, players))
+    return to_lines(enrich_shots_asof(shot_log, player_log))
 
 
-def shot_lines_snapshot(shot_log: DataFrame, player_log: DataFrame, decoded: DataFrame | None = None) -> DataFrame:
-    """The enriched shot log of a rerun where every player is loaded before the first shot."""
-    return to_lines(enrich_shots_snapshot(shot_log, player_log, decoded))
+def judge(joined: DataFrame, prefix: str = "p_", *more: str) -> DataFrame:
+    """What the enricher makes of each shot that was looked up: the enriched columns, ``reason`` and ``enriched``.
 
+    ``more`` columns are passed on.
 
-def rejected_shots(
-    shot_log: DataFrame,
-    player_log: DataFrame | None,
-    decoded: DataFrame | None = None,
-    players: DataFrame | None = None,
-    snapshot: bool = False,
-) -> DataFrame:
-    """Shot records the enricher cannot process, with the first reason that applies.
+    ``reason`` is the first that applies to a record the enricher cannot process.  Undecodable
+    records and records without ``data`` are rejected outright; the other checks are for
+    shots that match a player.  Rows that are neither enriched nor rejected have no player behind them.
+    """
+    reason = (
+        F.when(F.col("error").isNotNull(), F.col("error"))
+        .when(~F.col("has_data"), "no_data")
+        .otherwise(reject_reason(prefix))
+    )
+    found = F.coalesce(matched(prefix), F.lit(False))
+    return joined.select(*enriched_columns(prefix), *more, "player_key", reason.alias("reason"), found.alias("_found")).select(
+        "*", (F.col("_found") & F.col("reason").isNull()).alias("enriched")
+    ).drop("_found")
+
+
+def judged_shots(shot_log: DataFrame, player_log: DataFrame, *, snapshot: bool = False) -> DataFrame:
+    """``judge`` for every shot record with a key and a value, with players as of each shot's time or, with ``snapshot``, today's."""
+    shots = _keyed_shots(shot_log)
+    return judge(match_snapshot(shots, player_log, "p_") if snapshot else match_asof(shots, player_log))
+
+
+def rejects(judged: DataFrame, shot_log: DataFrame) -> DataFrame:
+    """The rejected records of ``judged`` with their undecoded values, which are looked up by ``seq``."""
+    bad = judged.filter(F.col("reason").isNotNull()).select("seq", "reason")
+    records = shot_log.select("key", "seq", "ts_ms", "value").join(bad, "seq")
+    return records.dropDuplicates(["seq"]).select("key", "seq", "ts_ms", "value", "reason")
 
-    Undecodable records and records without ``data`` are rejected outright;
-    the remaining checks apply only to shots that match a player, as of their
-    time or, with ``snapshot``, today.  Records with a null key or value are not listed.
+
+def unless_rejected(judged: DataFrame) -> DataFrame:
+    """``judged``, but reading it fails at the first rejected record and names that record.
+
+    The check is part of the plan, so a strict job needs no pass of its own to validate its input.
     """
-    if decoded is None:
-        decoded = decoded_shots(shot_log)
-    early = decoded.filter(
-        F.col("key").isNotNull() & (F.col("error").isNotNull() | ~F.col("has_data"))
-    ).select("key", "seq", "ts_ms", "value", F.coalesce(F.col("error"), F.lit("no_data")).alias("reason"))
-    shots = readable_shots(shot_log, keep_value=True, decoded=decoded)
-    joined = match_snapshot(shots, player_log, "p_") if snapshot else match_asof(shots, player_log, players=players)
-    late = joined.select("key", "seq", "ts_ms", "value", reject_reason("p_").alias("reason")).filter(
-        F.col("reason").isNotNull()
+    message = F.format_string("shot record seq=%d key=%s rejected: %s", "seq", "key", "reason")
+    checked = F.when(F.col("reason").isNull(), F.col("enriched")).otherwise(F.raise_error(message).cast("boolean"))
+    return judged.withColumn("enriched", checked)
+
+
+def strict_runs(judged: DataFrame) -> DataFrame:
+    """Per game, how far a strict enricher gets in ``seq`` order before the first record it cannot process.
+
+    ``game, processed, enriched, stop_seq, stop_reason``; the last two are NULL for a game that never stops.
+    """
+    games = judged.withColumn("game", game_of_key(F.col("key")))
+    stops = games.groupBy("game").agg(
+        F.min(F.when(F.col("reason").isNotNull(), F.struct("seq", "reason"))).alias("stop")
+    )
+    done = F.col("stop").isNull() | (F.col("seq") < F.col("stop.seq"))
+    return games.join(stops, "game").groupBy("game").agg(
+        F.count_if(done).alias("processed"),
+        F.count_if(done & F.col("enriched")).alias("enriched"),
+        F.first("stop.seq").alias("stop_seq"),
+        F.first("stop.reason").alias("stop_reason"),
     )
-    return early.unionByName(late)
+
+
+def lines_before_stop(judged: DataFrame, runs: DataFrame) -> DataFrame:
+    """The enriched lines that strict runs write: each game's up to its stop."""
+    stops = runs.select("game", "stop_seq")
+    games = judged.filter("enriched").withColumn("game", game_of_key(F.col("key"))).join(stops, "game")
+    return to_lines(games.filter(F.col("stop_seq").isNull() | (F.col("seq") < F.col("stop_seq"))))
 
 
 def unmatched_shots(shot_log: DataFrame, player_log: DataFrame) -> DataFrame:

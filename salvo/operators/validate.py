@@ -10,15 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salvo.operators.decode import decode_player_values, parse_line_values
-from salvo.operators.enrich import rejected_shots
-
-REJECT_COLUMNS = ["key", "seq", "ts_ms", "value", "reason"]
-LINE_REJECT_COLUMNS = ["key", "seq", "ts_ms", "value", "stage", "reason"]
+from salvo.operators.enrich import judged_shots, rejects
 
 
 def validate_shot_log(shot_log: DataFrame, player_log: DataFrame) -> DataFrame:
-    """Shot records the enricher rejects (see ``enrich.rejected_shots``)."""
-    return rejected_shots(shot_log, player_log).select(*REJECT_COLUMNS)
+    """Shot records the enricher cannot process, with the first reason that applies (see ``enrich.judge``)."""
+    return rejects(judged_shots(shot_log, player_log), shot_log)
 
 
 def validate_player_log(player_log: DataFrame) -> DataFrame:
@@ -50,14 +47,3 @@ def validate_shot_lines(lines: DataFrame) -> DataFrame:
 def rejected_lines(lines: DataFrame, stage: str) -> DataFrame:
     """Rejects of one stage (``distribution`` or ``replay``)."""
     return validate_shot_lines(lines).filter(F.col("stage") == stage)
-
-
-class RejectedRecord(ValueError):
-    """Raised by ``fail_on_reject`` for the first record a stage rejects."""
-
-
-def fail_on_reject(rejects: DataFrame) -> None:
-    """Stop on the first reject instead of quarantining: the strict mode of every stage."""
-    first = rejects.select("key", "seq", "reason").first()
-    if first is not None:
-        raise RejectedRecord(f"record seq={first['seq']} key={first['key']!r} rejected: {first['reason']}")

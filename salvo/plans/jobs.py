@@ -9,12 +9,11 @@ pipeline's intermediate log does.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salvo.operators.distribution import distribution_batch
-from salvo.operators.enrich import decoded_shots, rejected_shots, shot_lines_asof, shot_lines_snapshot
+from salvo.operators.enrich import judged_shots, lines_before_stop, rejects, strict_runs, to_lines, unless_rejected
 from salvo.operators.players import HISTORY_COLUMNS, LATEST_PLAYER_COLUMNS, latest_players, player_history
 from salvo.operators.replays import replay_batch
 from salvo.operators.validate import rejected_lines, validate_player_log
@@ -28,7 +27,7 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 
 def shot_enricher(
-    spark: SparkSession, shot_path: str, player_path: str, out_dir: str, *, reprocess: bool = False
+    spark: SparkSession, shot_path: str, player_path: str, out_dir: str, *, reprocess: bool = False, strict: bool = False
 ) -> DataFrame:
     """Backfill the enriched shot log from the raw shot and player logs.
 
@@ -36,20 +35,29 @@ def shot_enricher(
     enricher does.  With ``reprocess`` every player is loaded before the first
     shot, as after a reset: each shot sees today's player.  Writes
     ``enriched``, ``quarantine/shots`` and ``quarantine/players`` under
-    ``out_dir`` and returns the stored enriched log.
+    ``out_dir`` and returns the stored enriched log.  A ``strict`` job
+    fails at the first shot record it would quarantine, and names it.
     """
     shots = read_log(spark, shot_path)
     players = read_log(spark, player_path)
-    # Decoded once, spilled to disk when memory is short, and used by both
-    # the enriched log and the quarantine.
-    decoded = decoded_shots(shots).persist(StorageLevel.MEMORY_AND_DISK)
-    enrich_lines = shot_lines_snapshot if reprocess else shot_lines_asof
-    lines = enrich_lines(shots, players, decoded)
-    rejected_shots(shots, players, decoded, snapshot=reprocess).write.mode("overwrite").parquet(f"{out_dir}/quarantine/shots")
+    judged = judged_shots(shots, players, snapshot=reprocess)
+    if strict:
+        return write_table(to_lines(unless_rejected(judged).filter("enriched")), f"{out_dir}/enriched")
+    judged = write_table(judged, f"{out_dir}/judged")
+    rejects(judged, shots).write.mode("overwrite").parquet(f"{out_dir}/quarantine/shots")
     validate_player_log(players).write.mode("overwrite").parquet(f"{out_dir}/quarantine/players")
-    stored = write_table(lines.select("key", "value", "seq", "ts_ms"), f"{out_dir}/enriched")
-    decoded.unpersist()
-    return stored
+    return write_table(to_lines(judged.filter("enriched")), f"{out_dir}/enriched")
+
+
+def strict_enricher(spark: SparkSession, shot_path: str, player_path: str, out_dir: str) -> DataFrame:
+    """Enrich game by game, each up to its first record that cannot be processed.
+
+    Writes the lines before each stop to ``enriched`` and returns the stored account of all games (see ``strict_runs``).
+    """
+    judged = write_table(judged_shots(read_log(spark, shot_path), read_log(spark, player_path)), f"{out_dir}/judged")
+    runs = write_table(strict_runs(judged), f"{out_dir}/runs")
+    write_table(lines_before_stop(judged, runs), f"{out_dir}/enriched")
+    return runs
 
 
 def distribution_job(spark: SparkSession, lines_path: str, out_dir: str) -> DataFrame:

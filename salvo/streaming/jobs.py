@@ -5,8 +5,7 @@ re-delivered in a later micro-batch is seen once, and hands each micro-batch
 to ``foreachBatch``.  There the batch is first read in full, since Spark records
 the dedupe state only of batches that were consumed, and then merged into a stored table with the
 same code the batch merges use, tagged with the batch id: a micro-batch
-retried after a failure finds its tag committed (or its half-written
-version ignored) and cannot count twice.  Checkpoints hold the offsets and
+retried after a failure changes only what it had not reached, and cannot count twice.  Checkpoints hold the offsets and
 the dedupe state, so a stopped job resumes where it left off.
 """
 
@@ -19,11 +18,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from salvo.operators.enrich import decoded_shots, rejected_shots, shot_lines_asof
-from salvo.operators.players import DECODED_PLAYER_COLUMNS, decoded_players
-from salvo.operators.validate import validate_player_log
+from salvo.functions.keys import player_key
+from salvo.operators.decode import decode_player_values, decode_shot_values
+from salvo.operators.enrich import DECODED_SHOT_FIELDS, judge, readable, to_lines
+from salvo.operators.players import VERSION_FIELDS
 from salvo.plans import increments
+from salvo.plans.activity import merge_activity
 from salvo.sources.logs import read_log
+from salvo.streaming.player_state import with_versions
+
+REJECT_COLUMNS = ["key", "seq", "ts_ms", "value", "reason"]
+#: Keep keyed state on disk, not in the executor's heap; small stores reserve no space ahead.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+
+
+@contextmanager
+def _disk_state(spark: SparkSession) -> Iterator[None]:
+    """Start a query whose state is kept on disk; the session's own settings return afterwards."""
+    before = {name: spark.conf.get(name, None) for name in _STATE_SETTINGS}
+    for name, value in _STATE_SETTINGS.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def _start(
@@ -58,7 +80,7 @@ def start_merge_stream(
     spark: SparkSession,
     source: str | DataFrame,
     root: str,
-    merge: Callable[[SparkSession, str, DataFrame, str], None],
+    merge: increments.Merge,
     *,
     checkpoint: str | None = None,
     available_now: bool = False,
@@ -70,18 +92,18 @@ def start_merge_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with _consumed(batch) as kept:
-            merge(kept.sparkSession, root, kept, f"batch-{batch_id}")
+            merge(kept.sparkSession, root, kept, f"{batch_id:09d}", ordered=True)
 
     return _start(stream, handle, checkpoint or f"{root}/_checkpoint", available_now, processing_time)
 
 
 def start_distribution_stream(spark: SparkSession, lines: str | DataFrame, root: str, **kw) -> StreamingQuery:
-    """Keep the per-game distribution table current; each version's rows are that batch's changelog."""
+    """Keep the per-game distribution table current and publish each micro-batch's changes (``increments.published``)."""
     return start_merge_stream(spark, lines, root, increments.merge_distribution, **kw)
 
 
 def start_replay_stream(spark: SparkSession, lines: str | DataFrame, root: str, **kw) -> StreamingQuery:
-    """Keep the replay table current; each version's rows are that batch's changelog."""
+    """Keep the replay table current and publish each micro-batch's changes (``increments.published``)."""
     return start_merge_stream(spark, lines, root, increments.merge_replays, **kw)
 
 
@@ -90,6 +112,11 @@ def start_player_stream(spark: SparkSession, player_log: str | DataFrame, root:
     return start_merge_stream(spark, player_log, root, increments.merge_players, **kw)
 
 
+def start_activity_stream(spark: SparkSession, shot_log: str | DataFrame, root: str, **kw) -> StreamingQuery:
+    """Keep shots and active players per game and hour current; late records count in their own hour."""
+    return start_merge_stream(spark, shot_log, root, merge_activity, **kw)
+
+
 def start_shot_enricher(
     spark: SparkSession,
     shot_log: str | DataFrame,
@@ -104,42 +131,48 @@ def start_shot_enricher(
     """Enrich live shots against live player changes.
 
     Both logs feed one query, so a micro-batch holds the shots and player
-    records that arrived together.  Player records are stored decoded as they
-    come (``players/batch=N``, the state each key's later shots need); a shot is
+    records that arrived together.  Keyed state holds each player's versions; a shot is
     matched as of its time against the records received up to and including
     its own micro-batch.  Lines go to ``enriched/batch=N``; rows already
     written are never changed.
     """
     shots = _read(spark, shot_log, source_options).withColumn("log", F.lit("shot"))
     players = _read(spark, player_log, source_options).withColumn("log", F.lit("player"))
-    stream = shots.unionByName(players).dropDuplicates(["log", "seq"])
+    new = shots.unionByName(players).dropDuplicates(["log", "seq"])
+    # Records that cannot be looked up pass through under keys of their own, which no player has.
+    aside = F.concat(F.lit("unmatched-"), (F.col("seq") % 1024).cast("string"))
+    asking = decode_shot_values(new.filter("log = 'shot'")).filter(F.col("key").isNotNull())
+    asking = asking.select(
+        *DECODED_SHOT_FIELDS,
+        "value",
+        F.lit("shot").alias("log"),
+        F.when(readable(), player_key(F.col("game"), F.col("attacker"))).alias("player_key"),
+    ).withColumn("player_key", F.coalesce("player_key", aside))
+    known = decode_player_values(new.filter("log = 'player'"))
+    usable = F.col("error").isNull() & F.col("key").isNotNull()
+    versions = known.select(
+        "key", "seq", "ts_ms", "value", "error",
+        F.when(usable, "player").otherwise("unreadable player").alias("log"),
+        F.when(usable, F.col("key")).otherwise(aside).alias("player_key"),
+        F.struct("key", *VERSION_FIELDS).alias("_version"),
+    )
+    answered = with_versions(asking.unionByName(versions, allowMissingColumns=True))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        batch = batch.persist()
-        log_cols = ["key", "value", "seq", "ts_ms"]
-        new_players = batch.filter(F.col("log") == "player").select(*log_cols)
-        decoded_players(new_players).write.mode("overwrite").parquet(f"{root}/players/batch={batch_id}")
-        known = (
-            session.read.parquet(f"{root}/players")
-            .filter(F.col("batch") <= batch_id)
-            .select(*DECODED_PLAYER_COLUMNS)
-        )
-        new_shots = batch.filter(F.col("log") == "shot").select(*log_cols)
-        decoded = decoded_shots(new_shots).persist()
-        shot_lines_asof(new_shots, None, decoded, known).write.mode("overwrite").parquet(
-            f"{root}/enriched/batch={batch_id}"
-        )
-        rejected_shots(new_shots, None, decoded, known).write.mode("overwrite").parquet(
-            f"{root}/quarantine/shots/batch={batch_id}"
-        )
-        decoded.unpersist()
-        validate_player_log(new_players).write.mode("overwrite").parquet(
-            f"{root}/quarantine/players/batch={batch_id}"
-        )
-        batch.unpersist()
-
-    return _start(stream, handle, checkpoint or f"{root}/_checkpoint", available_now, processing_time)
+        with _consumed(batch) as kept:
+            found = [F.col("_version")[c].alias(f"p_{c}") for c in ("key", *VERSION_FIELDS)]
+            judged = judge(kept.filter("log = 'shot'").select("*", *found), "p_", "value")
+            bad_shots = judged.filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+            bad_players = kept.filter("log != 'shot' and error is not null").withColumn("reason", F.col("error"))
+            for name, rows in (
+                ("enriched", to_lines(judged.filter("enriched"))),
+                ("quarantine/shots", bad_shots),
+                ("quarantine/players", bad_players.select(*REJECT_COLUMNS)),
+            ):
+                rows.write.mode("overwrite").parquet(f"{root}/{name}/batch={batch_id}")
+
+    with _disk_state(spark):
+        return _start(answered, handle, checkpoint or f"{root}/_checkpoint", available_now, processing_time)
 
 
 def enriched_log(spark: SparkSession, root: str) -> DataFrame:

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import json
 import os
-import re
+import shutil
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from salvo.operators import distribution, enrich, replays
 from salvo.operators.players import LATEST_PLAYER_COLUMNS, latest_players
 from salvo.plans import increments
 from salvo.schemas import LOG_SCHEMA
-from salvo.sources.keyed_table import KeyedTable
+from salvo.sources.tables import merge_into
 from salvo.streaming import jobs as live
 
 ARROW_LOG = pa.schema([("key", pa.string()), ("value", pa.string()), ("seq", pa.int64()), ("ts_ms", pa.int64())])
@@ -134,38 +135,53 @@ def test_player_merges_keep_tombstones(spark, tmp_path, make_log):
 
 def test_changelog_has_one_record_per_touched_game_and_batch(spark, tmp_path, make_log):
     root = str(tmp_path / "cl")
-    increments.merge_distribution(spark, root, make_log(LINES[0]), "a")
-    increments.merge_distribution(spark, root, make_log(LINES[1]), "b")
-    records = sorted((r["version"], r["key"], r["value"]) for r in increments.distribution_changelog(spark, root).collect())
-    assert [(v, k) for v, k, _ in records] == [(1, "g1"), (1, "g2"), (2, "g1")]
+    for tag, rows in (("a", LINES[0]), ("b", LINES[1]), ("b", LINES[1])):
+        increments.merge_distribution(spark, root, make_log(rows), tag)
+    records = sorted((r["increment"], r["key"], r["value"]) for r in increments.published(spark, root).collect())
+    assert [(v, k) for v, k, _ in records] == [("a", "g1"), ("a", "g2"), ("b", "g1")]
     assert set(json.loads(records[-1][2])) == {"0,0", "1,1", "3,3"}
 
 
-def test_compaction_keeps_the_table(spark, tmp_path, make_log):
-    root = str(tmp_path / "compacted")
-    increments.merge_replays(spark, root, make_log(LINES[0]), "a")
-    increments.merge_replays(spark, root, make_log(LINES[1]), "b")
-    before = _rows(increments.current_replays(spark, root), "key")
-    table = increments.replay_table(spark, root)
-    base = table.compact()
-    assert table.base_version() == base
-    increments.merge_replays(spark, root, make_log(LINES[2]), "c")
-    increments.merge_replays(spark, root, make_log(LINES[1]), "b")
-    whole = make_log([r for c in LINES for r in c])
-    assert before != _rows(increments.current_replays(spark, root), "key")
-    assert _rows(increments.current_replays(spark, root), "key") == _rows(replays.replay_batch(whole), "key")
+def test_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
+    path = str(tmp_path / "table")
+
+    def add(rows):
+        return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+    def merge(keys, tag):
+        changes = spark.createDataFrame([(k, 1) for k in keys], "key string, n bigint")
+        merge_into(path, changes, ["key"], add, tag, remember_all=True)
+
+    def files():
+        return {f for f in os.listdir(path) if f.startswith("bucket=") for f in os.listdir(f"{path}/{f}")}
+
+    merge([None, *"abcdefghij"], "first")
+    before = files()
+    merge([None, "a", "new"], "second")
+    merge(["a"], "first")
+    assert before & files()
+    got = {r["key"]: r["n"] for r in spark.read.parquet(path).collect()}
+    assert got == dict.fromkeys("bcdefghij", 1) | {None: 2, "a": 2, "new": 1}
+
+
+def test_merge_that_stopped_half_way_is_completed(spark, tmp_path):
+    """The half-way state is made up by putting one partition back as it was before the merge."""
+    root = tmp_path / "half"
+    rows = spark.createDataFrame([(f"k{i}", 1) for i in range(40)], "key string, n bigint")
 
+    def add(rows):
+        return rows.groupBy("key").agg(F.sum("n").alias("n"))
 
-def test_table_compacts_itself_and_reads_touched_buckets(spark, tmp_path, capsys):
-    table = KeyedTable(spark, str(tmp_path / "table"), ["key"], buckets=8, compact_after=2)
-    for n in range(5):
-        table.commit(spark.createDataFrame([(k, n) for k in ["a", None, f"k{n}"]], "key string, n int"), f"t{n}")
-    assert table.base_version() == 6 and len(table.merged_rows().select("version").distinct().collect()) == 5
-    assert {r["key"]: r["n"] for r in table.current().collect()} == {"a": 4, None: 4} | {f"k{n}": n for n in range(5)}
-    touched = table.current_for(spark.createDataFrame([(None,), ("k1",), ("new",)], "key string"))
-    assert {(r["key"], r["n"]) for r in touched.collect()} == {(None, 4), ("k1", 1)}
-    touched.explain("formatted")
-    assert re.search(r"PartitionFilters: .*bucket#\d+ IN \(|PartitionFilters: .*bucket#\d+ = ", capsys.readouterr().out)
+    merge_into(str(root), rows, ["key"], add, "1", remember_all=False)
+    bucket = next(f for f in root.iterdir() if f.name.startswith("bucket="))
+    copy = tmp_path / "copy"
+    shutil.copytree(bucket, copy)
+    merge_into(str(root), rows, ["key"], add, "2", remember_all=False)
+    shutil.rmtree(bucket)
+    shutil.copytree(copy, bucket)
+    spark.catalog.refreshByPath(str(root))
+    merge_into(str(root), rows, ["key"], add, "2", remember_all=False)
+    assert {r["n"] for r in spark.read.parquet(str(root)).collect()} == {2}
 
 
 def test_streams_go_on_after_a_stop_between_table_and_batch_commit(spark, tmp_path):
