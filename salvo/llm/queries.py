@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salvo.llm import decontaminate, exact_dedup, language, ngram, packing, secrets, sharding, simhash, tokenfile, warc
+from salvo.llm import decontaminate, exact_dedup, language, ngram, packing, secrets, sharding, simhash, suffix_dedup, tokenfile, warc
 
 SHARDS = 40
 
@@ -105,6 +105,19 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without the strings of 200 bytes that occur more than once: sizes and digest."""
+    cut = suffix_dedup.remove_repeats(table(spark, folder, "documents"), 200)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return cut.select(
+        "doc_id",
+        (F.octet_length("kept") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and the place."""
     return decontaminate.benchmark_overlaps(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
