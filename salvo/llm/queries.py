@@ -7,7 +7,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salvo.llm import decontaminate, exact_dedup, language, ngram, packing, secrets, sharding, simhash, suffix_dedup, tokenfile, warc
+from salvo.llm import (
+    decontaminate,
+    divergence,
+    exact_dedup,
+    language,
+    ngram,
+    packing,
+    secrets,
+    sharding,
+    simhash,
+    suffix_dedup,
+    tokenfile,
+    warc,
+)
 
 SHARDS = 40
 
@@ -118,6 +131,11 @@ def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How the word use of every source differs from its language's other sources."""
+    return divergence.source_divergence(table(spark, folder, "documents"), at_least=30, top=50)
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and the place."""
     return decontaminate.benchmark_overlaps(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
