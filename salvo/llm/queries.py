@@ -14,6 +14,7 @@ from salvo.llm import (
     language,
     ngram,
     packing,
+    search,
     secrets,
     sharding,
     simhash,
@@ -136,6 +137,11 @@ def source_differences(spark: SparkSession, folder: str) -> DataFrame:
     return divergence.source_divergence(table(spark, folder, "documents"), at_least=30, top=50)
 
 
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"), 10)
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and the place."""
     return decontaminate.benchmark_overlaps(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
