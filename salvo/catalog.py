@@ -212,7 +212,7 @@ def replays_for_user(spark: SparkSession, folder: str, user: str | None = None)
 def replay_name_index(spark: SparkSession, folder: str) -> DataFrame:
     index = replays.replay_name_index(replays.replay_batch(_log(spark, folder, LINES)))
     root = run_dir(spark, "replay_name_index")
-    index.repartition("name").write.mode("overwrite").parquet(f"{root}/index")
+    replays.write_name_index(index, f"{root}/index")
     return spark.read.parquet(f"{root}/index")
 
 

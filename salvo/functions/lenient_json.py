@@ -48,6 +48,21 @@ def parse_object(value: Column) -> Column:
     return F.when(is_object & whole, F.variant_get(pair, "$[0]", "variant"))
 
 
+#: Whether an object may repeat a name; Spark takes the setting in when an expression enters a plan.
+_REPEATED_NAMES = "spark.sql.variant.allowDuplicateKeys"
+
+
+def with_object(log: DataFrame, name: str) -> DataFrame:
+    """``log`` with its ``value`` parsed by ``parse_object`` as column ``name``; of a repeated field the last one counts."""
+    conf = log.sparkSession.conf
+    before = conf.get(_REPEATED_NAMES, None)
+    conf.set(_REPEATED_NAMES, "true")
+    try:
+        return log.withColumn(name, parse_object(F.col("value")))
+    finally:
+        conf.unset(_REPEATED_NAMES) if before is None else conf.set(_REPEATED_NAMES, before)
+
+
 def field(v: Column, path: str) -> Column:
     """The VARIANT at ``path`` (``$.a.b``); NULL when absent, variant null for JSON null."""
     return F.variant_get(v, path, "variant")

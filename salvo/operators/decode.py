@@ -73,7 +73,7 @@ def decode_shot_values(log: DataFrame) -> DataFrame:
     Keeps ``key, value, seq, ts_ms`` and adds the typed shot columns,
     ``has_data``, ``has_origin``, ``unknown`` and ``error``.
     """
-    parsed = log.filter(F.col("value").isNotNull()).withColumn("_v", J.parse_object(F.col("value")))
+    parsed = J.with_object(log.filter(F.col("value").isNotNull()), "_v")
     parsed = J.extract_fields(parsed, "_v", SHOT_PATHS, objects=("data", "origin"))
     converted = {
         "envelope_ts": J.to_integer("ts", "bigint"),
@@ -120,7 +120,7 @@ def decode_player_values(log: DataFrame) -> DataFrame:
     columns, ``has_data``, ``unknown`` and ``error``.  ``deleted`` comes from
     the raw value, so a record that fails to parse never looks like a delete.
     """
-    parsed = log.withColumn("_v", J.parse_object(F.col("value")))
+    parsed = J.with_object(log, "_v")
     parsed = J.extract_fields(parsed, "_v", PLAYER_PATHS, objects=("data",))
     converted = {
         "envelope_ts": J.to_integer("ts", "bigint"),

@@ -4,17 +4,17 @@
 * ``/replays/{user}``: every replay whose last AI or human name is the user;
 * ``/shot-distribution``: every game's distribution.
 
-All requests are answered in one job: each endpoint's items are keyed by
-what a request supplies (the endpoint and a rank bound, or a user name), and
-the request log is equi-joined to them.
+All requests are answered in one job: listings search ranges of the match keys
+side by side, and names are looked up by an equi-join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salvo.operators.replays import DEFAULT_REPLAY_COUNT, replay_name_index
+from salvo.plans.lookups import each_with_all, first_existing
 
 LIST = "/replays"
 BY_USER = "/replays/{user}"
@@ -24,23 +24,11 @@ SERVED_COLUMNS = ["request_id", "endpoint", "item", "rank"]
 
 def serve_requests(requests: DataFrame, replays: DataFrame, distribution: DataFrame) -> DataFrame:
     """One row per (request, returned item): ``request_id, endpoint, item, rank``."""
-    wanted = F.least(F.coalesce(F.col("count"), F.lit(DEFAULT_REPLAY_COUNT)).cast("long"), F.lit(replays.count()))
-    listing = requests.filter(F.col("endpoint") == LIST).select(
-        "request_id", "endpoint", F.greatest(wanted, F.lit(0)).cast("int").alias("n")
-    )
-    # The deepest listing any request asks for bounds the ranked prefix; a
-    # top-k over the replay keys, never a global sort of the table.
-    deepest = listing.agg(F.max("n")).first()[0] or 0
-    ranked = (
-        replays.select(F.col("key").alias("item"))
-        .orderBy("item")
-        .limit(int(deepest))
-        .withColumn("rank", F.row_number().over(Window.orderBy("item")).cast("int"))
-    )
-    listed = listing.filter(F.col("n") >= 1).select(
-        "request_id", "endpoint", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("rank")
-    )
-    listed = listed.join(ranked, "rank").select("request_id", "endpoint", "item", "rank")
+    n = F.coalesce(F.col("count"), F.lit(DEFAULT_REPLAY_COUNT)).cast("long")
+    listing = requests.filter(F.col("endpoint") == LIST).select("request_id", F.lit(0).cast("long").alias("at_ms"), n.alias("n"))
+    # Every replay of the table exists when the requests are answered.
+    keys = replays.select(F.col("key").alias("item"), F.lit(0).cast("long").alias("since_ms"))
+    listed = first_existing(listing.filter("n > 0"), keys).select("request_id", F.lit(LIST).alias("endpoint"), "item", "rank")
 
     by_user = requests.filter(F.col("endpoint") == BY_USER).select("request_id", "endpoint", "user_name")
     index = replay_name_index(replays).select(F.col("name").alias("user_name"), F.col("key").alias("item"))
@@ -50,9 +38,7 @@ def serve_requests(requests: DataFrame, replays: DataFrame, distribution: DataFr
         .dropDuplicates(["request_id", "item"])
     )
 
-    games = distribution.select(F.lit(DISTRIBUTION).alias("endpoint"), F.col("game").alias("item"))
-    dist_requests = requests.filter(F.col("endpoint") == DISTRIBUTION).select("request_id", "endpoint")
-    served_games = dist_requests.join(games, "endpoint").select(
-        "request_id", "endpoint", "item", F.lit(None).cast("int").alias("rank")
-    )
+    games = distribution.select(F.col("game").alias("item"))
+    everything = requests.filter(F.col("endpoint") == DISTRIBUTION).select("request_id", "endpoint")
+    served_games = each_with_all(everything, games).withColumn("rank", F.lit(None).cast("int"))
     return listed.unionByName(found).unionByName(served_games)

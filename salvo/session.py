@@ -41,7 +41,7 @@ def run_dir(spark: SparkSession, job: str) -> str:
     try:
         base = shared_dir(spark)
     except RuntimeError:
-        if not spark.sparkContext.master.startswith("local"):
+        if not spark.sparkContext.master.partition("[")[0] == "local":
             raise
         base = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     return f"{base}/salvo/{job}-{uuid.uuid4().hex[:12]}"
