@@ -16,8 +16,10 @@ from salvo.llm.storage import stored
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in no language: without text, or without a letter."""
-    found = language.identify(docs, language.learn(docs))
-    return found.filter(F.col("language") != language.UNDETERMINED).select(docs.columns)
+    # The documents' own columns travel under other names, as the verdict has columns that they may have too.
+    names = [c if c == "text" else f"_{i}" for i, c in enumerate(docs.columns)]
+    found = language.identify(docs.toDF(*names), language.learn(docs))
+    return found.filter(F.col("language") != language.UNDETERMINED).select(names).toDF(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
