@@ -153,10 +153,12 @@ def label(scores: np.ndarray, penalty: float) -> np.ndarray:
     ``scores`` has a row per word and a column per language.
     """
     best = int(scores.sum(axis=0).argmax())
-    # A stretch in another language pays only if it gains more than one change costs.
+    # A stretch in another language pays only if it gains more than one change costs.  Where other languages
+    # take all words, they have one change less than stretches, so the first and the last share the cost of one.
     gained = np.cumsum(scores - scores[:, best : best + 1], axis=0, dtype=np.float64)
     before = np.minimum.accumulate(np.vstack([np.zeros(scores.shape[1]), gained[:-1]]), axis=0)
-    if (gained - before).max() <= penalty:
+    ends = gained.max() + (gained[-1] - before[-1]).max()
+    if max((gained - before).max(), ends) <= penalty:
         return np.full(len(scores), best)
     came_from = np.empty(scores.shape, dtype=np.int32)
     stay = np.arange(scores.shape[1])
