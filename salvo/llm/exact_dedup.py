@@ -123,5 +123,8 @@ def drop_equal_texts(docs: DataFrame) -> DataFrame:
     groups = copies.groupBy(key).agg(F.min("kept").alias("kept"), F.count(F.lit(1)).alias("rows"))
     changed = stored(groups.filter("not kept or rows > 1"), "copies")
     marked = docs.withColumn(key[1], sha256_of(folded(F.col("text"))))
-    repeated = marked.join(changed.filter("kept"), key, "left_semi").dropDuplicates(key)
-    return marked.join(changed, key, "left_anti").unionByName(repeated).select(docs.columns)
+    rest = marked.join(changed, key, "left_anti")
+    again = changed.filter("kept")
+    if not again.isEmpty():
+        rest = rest.unionByName(marked.join(again, key, "left_semi").dropDuplicates(key))
+    return rest.select(docs.columns)
