@@ -150,16 +150,17 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         return table.select(key, F.explode("seeds").alias("s")).select(key, "s.seed", F.col("s.place").alias(place))
 
     hits = placed(suspects, "doc_id", "in_doc").join(placed(items, "item_id", "in_item"), "seed")
-    sides = hits.select("doc_id", "item_id", (F.col("in_doc") - F.col("in_item")).alias("shift")).distinct()
+    # Stored, so that Spark knows how few these are before it fetches the words of their documents.
+    sides = stored(hits.select("doc_id", "item_id", (F.col("in_doc") - F.col("in_item")).alias("shift")).distinct(), "hits")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for i in range(batch.num_rows):
                 doc, item, shift = (batch.column(c)[i].as_py() for c in range(3))
-                words, wanted = (batch.column(c)[i].values.to_numpy() for c in (3, 4))
-                low, high = max(0, -shift), min(len(wanted), len(words) - shift)
-                same = words[low + shift : high + shift] == wanted[low:high]
+                beside, wanted = (batch.column(c)[i].values.to_numpy() for c in (3, 4))
+                low = max(0, -shift)
+                same = beside == wanted[low : low + len(beside)]
                 start, end = longest_overlap(same)
                 if end - start >= min(_SHORTEST, 0.8 * len(wanted)):
                     rows.append((doc, item, low + shift + start, end - start, int(same[start:end].sum())))
@@ -171,7 +172,9 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     laid = sides.join(suspects.select("doc_id", "words"), "doc_id").join(
         items.select("item_id", F.col("words").alias("wanted")), "item_id"
     )
-    found = laid.select("doc_id", "item_id", "shift", "words", "wanted").mapInArrow(
+    shift = F.col("shift").cast("int")
+    beside = F.slice("words", F.greatest(shift, F.lit(0)) + 1, F.size("wanted") + F.least(shift, F.lit(0)))
+    found = laid.select("doc_id", "item_id", "shift", beside, "wanted").mapInArrow(
         compare, "doc_id bigint, item_id bigint, start bigint, words bigint, agreeing bigint"
     )
     longest = F.max(F.struct("words", "agreeing", (-F.col("start")).alias("before"))).alias("o")
