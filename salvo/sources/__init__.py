@@ -1,11 +1,10 @@
 """Readers for keyed logs and request logs, and the keyed tables jobs write."""
 
 from salvo.sources.logs import (
-    one_per_seq,
     read_kafka_log,
     read_log,
     read_requests,
     table_path,
 )
 
-__all__ = ["one_per_seq", "read_kafka_log", "read_log", "read_requests", "table_path"]
+__all__ = ["read_kafka_log", "read_log", "read_requests", "table_path"]

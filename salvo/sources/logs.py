@@ -87,16 +87,6 @@ def read_requests(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(REQUEST_SCHEMA).parquet(path)
 
 
-def one_per_seq(df: DataFrame) -> DataFrame:
-    """Keep one row per log position.
-
-    A re-delivered chunk repeats whole rows under the same ``seq``; those are
-    one record.  ``seq`` is near-unique, so this shuffle has no hot key, and
-    the partial aggregate drops copies that sit in the same input split.
-    """
-    return df.dropDuplicates(["seq"])
-
-
 def write_kafka_log(df: DataFrame, topic: str, options: dict[str, str] | None = None) -> None:
     """Publish a keyed log (``key``, ``value``) to a Kafka topic in one batch write.
 
