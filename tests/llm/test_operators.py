@@ -171,7 +171,7 @@ def test_letters_of_all_planes_have_a_language(spark):
 
 def test_word_ids_equal_those_of_whole_texts():
     rng = random.Random(4)
-    parts = list("aB's \n\t.,!é9Σσİ中") + ["  ", "<|endoftext|>", "\x1c", "́"]
+    parts = list("aB's \n\t.,!é9Σσİ中ßſñ×²S") + ["  ", "<|endoftext|>", "\x1c", "́"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 14))) for _ in range(3000)]
     for name, spaces in (("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)):
         encoder = wordids.WordEncoder(vocabulary(name), keeps_spaces=spaces)
