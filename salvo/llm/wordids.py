@@ -16,7 +16,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Words and pieces that a worker remembers, about 200 bytes each; later ones are worked out whenever they come.
-_WORDS, _PIECES = 200_000, 1_000_000
+_WORDS, _PIECES = 600_000, 1_000_000
 
 #: White space next to white space, or white space and control characters that libraries class differently.
 _UNEVEN = ["  ", " \n", "\n ", "\n\n", *map(chr, [0, 9, *range(11, 14), *range(28, 32), 0x85, 0xA0, 0x1680])]
