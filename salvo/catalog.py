@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salvo.operators import audit, decode, distribution, enrich, export, players, replays, reports, validate
-from salvo.plans import jobs, past_serving, serving
+from salvo.plans import archive, jobs, past_serving, serving
 from salvo.plans.activity import current_activity
 from salvo.plans.increments import current_distribution, current_players, current_replays
+from salvo.plans.sessions import current_sessions
 from salvo.session import run_dir
 from salvo.sources.logs import read_log, read_requests, table_path
 from salvo.streaming import jobs as live
@@ -257,6 +258,10 @@ def targeting_habits(spark: SparkSession, folder: str) -> DataFrame:
     return reports.targeting_habits(_log(spark, folder, LINES))
 
 
+def match_load(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.match_load(_log(spark, folder, SHOTS))
+
+
 # Log audits ----------------------------------------------------------------
 
 
@@ -272,6 +277,10 @@ def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return audit.duplicate_deliveries(_all_logs(spark, folder))
 
 
+def archive_logs(spark: SparkSession, folder: str) -> DataFrame:
+    return archive.archive_logs(spark, _all_logs(spark, folder), run_dir(spark, "archive_logs"))
+
+
 # Streams (each run drains the logs once with an availableNow trigger) -------
 
 
@@ -305,6 +314,12 @@ def live_player_activity(spark: SparkSession, folder: str) -> DataFrame:
     return current_activity(spark, root)
 
 
+def live_match_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    root = run_dir(spark, "live_match_sessions")
+    live.run_to_end(live.start_session_stream(spark, table_path(folder, SHOTS), root, available_now=True))
+    return current_sessions(spark, root)
+
+
 def live_shot_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Feed two subscribers from one stream and return what the first received."""
     root = run_dir(spark, "live_shot_feed")

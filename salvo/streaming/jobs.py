@@ -24,6 +24,7 @@ from salvo.operators.enrich import DECODED_SHOT_FIELDS, judge, readable, to_line
 from salvo.operators.players import VERSION_FIELDS
 from salvo.plans import increments
 from salvo.plans.activity import merge_activity
+from salvo.plans.sessions import merge_sessions
 from salvo.sources.logs import read_log
 from salvo.streaming.player_state import with_versions
 
@@ -117,6 +118,11 @@ def start_activity_stream(spark: SparkSession, shot_log: str | DataFrame, root:
     return start_merge_stream(spark, shot_log, root, merge_activity, **kw)
 
 
+def start_session_stream(spark: SparkSession, shot_log: str | DataFrame, root: str, **kw) -> StreamingQuery:
+    """Keep each match's playing sessions current; a late record may extend a session or join two."""
+    return start_merge_stream(spark, shot_log, root, merge_sessions, **kw)
+
+
 def start_shot_enricher(
     spark: SparkSession,
     shot_log: str | DataFrame,
