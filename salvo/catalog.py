@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salvo.operators import audit, decode, distribution, enrich, export, players, replays, reports, validate
-from salvo.plans import archive, jobs, past_serving, serving
+from salvo.plans import archive, erasure, jobs, past_serving, serving
 from salvo.plans.activity import current_activity
 from salvo.plans.increments import current_distribution, current_players, current_replays
 from salvo.plans.sessions import current_sessions
@@ -262,6 +262,14 @@ def match_load(spark: SparkSession, folder: str) -> DataFrame:
     return reports.match_load(_log(spark, folder, SHOTS))
 
 
+def erase_deleted_players(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the enriched log, the replays and the player versions, then remove deleted players' names from them."""
+    root = run_dir(spark, "erase_deleted_players")
+    jobs.raw_to_replays(spark, *_paths(folder), root)
+    jobs.player_history_job(spark, table_path(folder, PLAYERS), root)
+    return erasure.erase_deleted_players(spark, *_paths(folder), root)
+
+
 # Log audits ----------------------------------------------------------------
 
 
