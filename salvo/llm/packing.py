@@ -89,6 +89,23 @@ def improve(lengths: np.ndarray, bins: np.ndarray, limit: int) -> np.ndarray:
     return bins
 
 
+def _gifts(own: list[int], lengths: np.ndarray) -> list[tuple[int, tuple[int, ...]]]:
+    """Each total length that one or two of the items ``own`` can have, with the first items that have it.
+
+    Items of one length are interchangeable, so many short items make no more choices than they have lengths.
+    """
+    alike: dict[int, list[int]] = {}
+    for item in own:
+        alike.setdefault(int(lengths[item]), []).append(item)
+    some = sorted((item, size) for size, items in alike.items() for item in items[:2])
+    singles = {size: (items[0],) for size, items in alike.items()}
+    pairs: dict[int, tuple[int, ...]] = {}
+    for n, (a, size) in enumerate(some):
+        for b, other in some[n + 1 :]:
+            pairs.setdefault(size + other, (a, b))
+    return [*singles.items(), *pairs.items()]
+
+
 def _give(donor: int, lengths: np.ndarray, bins: np.ndarray, fill: np.ndarray, items: np.ndarray, limit: int) -> bool:
     """Make the best move or exchange out of ``donor``; False when none makes the squares grow."""
     own = items[bins[items] == donor]
@@ -97,10 +114,7 @@ def _give(donor: int, lengths: np.ndarray, bins: np.ndarray, fill: np.ndarray, i
         return False
     room = limit - fill[bins[others]]
     best_gain, best = 0, None
-    singles = [(int(i),) for i in own]
-    pairs = [(int(a), int(b)) for n, a in enumerate(own) for b in own[n + 1 :]]
-    for given in singles + pairs:
-        size = int(lengths[list(given)].sum())
+    for size, given in _gifts(own.tolist(), lengths):
         if len(given) == 1:
             free = np.where(room >= size, size * (fill[bins[others]] - fill[donor] + size), 0)
             at = int(free.argmax())

@@ -207,6 +207,12 @@ def test_exchanges_go_on_after_a_turn_that_empties_no_bin(low, high, most):
     assert len(set(better)) <= most and np.bincount(better, lengths).max() <= 4096
 
 
+def test_many_equal_short_pieces_are_packed_at_once():
+    lengths = np.full(16_384, 40)
+    bins = packing.improve(lengths, packing.best_fit(lengths, 4096), 4096)
+    assert len(set(bins)) == -(-len(lengths) // (4096 // 40))
+
+
 def test_token_files_give_back_what_was_written(spark):
     name = vocabulary("byte_bpe_50k.json")
     files = tokenfile.write_token_files(documents(spark, ODD_TEXTS).repartition(3), name)
