@@ -247,3 +247,21 @@ def test_matched_shot_without_hit_is_rejected_unmatched_is_not(make_log):
     shots = make_log([("g:m", no_hit, 2, 2), ("g:m", stranger, 3, 3), ("g:m", "[1]", 4, 4)])
     reasons = {r["seq"]: r["reason"] for r in validate.validate_shot_log(shots, players).collect()}
     assert reasons == {2: "no_hit", 4: "malformed_json"}
+
+
+def test_usual_records_are_read_as_one_structure_and_unusual_ones_by_field(make_log):
+    usual = shot("fjord", "r1", "b2", True, 4, 1)
+    # Made-up records: forms whose text alone does not tell what they are.
+    unusual = [
+        usual.replace('"scoreDelta": 5', '"scoreDelta": 5.9'), usual.replace('"b2"', "1.50"), usual.replace('"b2"', '{"id": 2}'),
+        usual.replace('"hit": true', '"hit": 1'), usual + "x", usual.replace('"', "'"), usual.replace('{"x": 4, "y": 1}', "7"),
+    ]
+    log = make_log([("fjord:r1", value, i, 1) for i, value in enumerate([usual, *unusual])])
+    plain = decode.plain_shots(log).filter("_plain").collect()
+    assert [(r["seq"], r["_p_attacker"], r["_p_hit"], r["_p_x"]) for r in plain] == [(0, "b2", True, 4)]
+    found = decode.decode_shots(log).orderBy("seq").select("attacker", "score_delta", "hit", "x", "error").collect()
+    bad, malformed = (None, None, None, None, "bad_type"), (None, None, None, None, "malformed_json")
+    assert [tuple(r) for r in found] == [
+        ("b2", 5, True, 4, None), ("b2", 5, True, 4, None), ("1.5", 5, True, 4, None), bad,
+        ("b2", 5, True, 4, None), malformed, malformed, bad,
+    ]
