@@ -66,6 +66,17 @@ def test_distribution_and_replay_streams_across_restart(spark, tmp_path):
     assert _rows(reps, "key") == _rows(replays.replay_batch(all_lines), "key")
 
 
+def test_stream_keeps_few_files_and_its_state_on_disk(spark, tmp_path):
+    src, root = tmp_path / "lines", tmp_path / "table"
+    # Made-up matches; every batch holds another shot of each.
+    write_chunks(src, [[(f"g:m{m}", "ai:hit:0,0:Bot", 1000 * b + m, b) for m in range(300)] for b in range(4)])
+    query = live.start_replay_stream(spark, str(src), str(root), available_now=True, source_options={"maxFilesPerTrigger": "1"})
+    live.run_to_end(query)
+    assert increments.current_replays(spark, str(root)).filter(F.size("shots") == 4).count() == 300
+    [seen] = query.lastProgress["stateOperators"]
+    assert any(name.startswith("rocksdb") for name in seen["customMetrics"])
+
+
 def player(name, human=True):
     return json.dumps({"data": {"uuid": "p", "username": name, "human": human}})
 
