@@ -73,6 +73,8 @@ def test_stream_keeps_few_files_and_its_state_on_disk(spark, tmp_path):
     query = live.start_replay_stream(spark, str(src), str(root), available_now=True, source_options={"maxFilesPerTrigger": "1"})
     live.run_to_end(query)
     assert increments.current_replays(spark, str(root)).filter(F.size("shots") == 4).count() == 300
+    for bucket in (root / "replays").glob("bucket=*"):
+        assert len(list(bucket.glob("*.parquet"))) == 1
     [seen] = query.lastProgress["stateOperators"]
     assert any(name.startswith("rocksdb") for name in seen["customMetrics"])
 
