@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import shutil
+import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -131,6 +132,19 @@ def test_merges_in_any_order_and_repeated(spark, tmp_path, make_log):
     assert _rows(increments.current_replays(spark, root), "key") == _rows(replays.replay_batch(whole), "key")
 
 
+def test_joining_a_very_long_match_takes_time_in_proportion(spark):
+    turn = F.struct("seq", F.lit(True).alias("hit"), F.lit(False).alias("ai"), F.lit(1).alias("x"), F.lit(2).alias("y"))
+    name = F.lit(None).cast("struct<seq: bigint, username: string>")
+    # The two parts of the match share a third of their 200,000 turns.
+    parts = [spark.range(lo, lo + 120_000).withColumnRenamed("id", "seq") for lo in (0, 80_000)]
+    rows = [p.groupBy(F.lit("g:m").alias("key")).agg(F.collect_list(turn).alias("turns")) for p in parts]
+    both = rows[0].union(rows[1]).withColumn("ai_last", name).withColumn("human_last", name)
+    start = time.monotonic()
+    turns = increments._join_turns(both).select(F.transform("turns", lambda t: t["seq"]).alias("seqs")).first()["seqs"]
+    assert turns == list(range(200_000))
+    assert time.monotonic() - start < 30
+
+
 def test_player_merges_keep_tombstones(spark, tmp_path, make_log):
     recs = [
         ("g:a", player("Ada"), 1, 1),
