@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from salvo import catalog
 from salvo.operators import reports
-from salvo.plans import archive, sessions
+from salvo.plans import activity, archive, sessions
 from salvo.session import run_dir
 from salvo.sources.logs import read_log, table_path
 from tests import reference as R
@@ -138,3 +138,11 @@ def test_a_damaged_archive_is_noticed(spark, make_log):
     other.write.mode("append").partitionBy("day_start_ms").parquet(f"{root}/records")
     with pytest.raises(ValueError, match=r"\[0\]"):
         archive.check_archive(spark, root)
+
+
+def test_activity_keeps_only_unreadable_values(spark, make_log):
+    log = make_log([("g:m", shot("g", "m", "p"), 1, 1), ("g:m", "{broken", 2, 2), (None, shot("g", "m", "p"), 3, 3)])
+    facts = activity.shot_facts(log).collect()
+    assert sorted((r["seq"], r["attacker"], r["reason"], r["value"]) for r in facts) == [
+        (1, "p", None, None), (2, None, "malformed_json", "{broken"),
+    ]
