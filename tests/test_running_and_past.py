@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from salvo import catalog
+from salvo.operators import enrich
 from salvo.operators.enrich import match_asof
 from salvo.operators.running import numbered, running
 from salvo.plans import jobs
@@ -43,6 +44,14 @@ def test_running_values_equal_a_plain_scan(spark, hot_rows):
     assert {r["i"]: (r["v"], r["n"], r["m"]) for r in got.collect()} == want
 
 
+@pytest.mark.parametrize("hot_rows", [10, 10_000])
+def test_copies_of_an_event_are_kept_once(spark, hot_rows):
+    rows = [("a", t, i, t) for i, t in enumerate([3, 1, 2] * 20)]
+    events = spark.createDataFrame(rows * 2 + rows[:7], "k string, t long, i long, v long")
+    got = running(events, "k", ["t", "i"], last=("v",), distinct=True, hot_rows=hot_rows, slices=3)
+    assert sorted(tuple(r) for r in got.collect()) == sorted(rows)
+
+
 def test_numbering_equals_the_sorted_order(spark):
     rows = spark.range(3000).selectExpr("(id * 7919) % 3001 * 1000003 as s")
     got = sorted((r["s"], r["place"]) for r in numbered(rows, "s", "place", hot_rows=10, slices=16).collect())
@@ -64,6 +73,14 @@ def test_a_player_with_many_versions_is_cut_into_slices(spark):
     assert {r["seq"]: r["p_username"] for r in found.collect()} == want
 
 
+def test_looking_up_players_needs_no_shuffle_of_its_own_for_copies(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(enrich, "stored", lambda df, name: written.append(df) or df)
+    log = spark.createDataFrame([], "key string, value string, seq long, ts_ms long")
+    enrich.enrich_shots_asof(log, log)
+    assert "Aggregate" not in written[0]._jdf.queryExecution().analyzed().toString()
+
+
 def test_requests_see_the_tables_of_their_moment(spark, folder):
     lines = R.one_per_seq(_rows(folder, "shot_lines"))
     want = set()
