@@ -265,3 +265,10 @@ def test_usual_records_are_read_as_one_structure_and_unusual_ones_by_field(make_
         ("b2", 5, True, 4, None), ("b2", 5, True, 4, None), ("1.5", 5, True, 4, None), bad,
         ("b2", 5, True, 4, None), malformed, malformed, bad,
     ]
+
+
+def test_a_filter_on_parsed_lines_does_not_repeat_the_parsing(make_log):
+    accepted = decode.parse_line_values(make_log([("a:b", "ai:hit:1,2:x", 1, 1)])).filter("for_replay")
+    plan = accepted._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace(") <= 2
+    assert [(r["x"], r["y"]) for r in accepted.collect()] == [(1, 2)]
