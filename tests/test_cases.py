@@ -272,3 +272,19 @@ def test_a_filter_on_parsed_lines_does_not_repeat_the_parsing(make_log):
     plan = accepted._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("regexp_replace(") <= 2
     assert [(r["x"], r["y"]) for r in accepted.collect()] == [(1, 2)]
+
+
+def test_whole_distributions_are_made_after_the_last_sort(spark, make_log):
+    rows = [("a:b", f"ai:{'hit' if i % 3 else 'miss'}:{i % 7},{i % 2}:x", i, i * 300) for i in range(60)]
+    history = distribution.distribution_history(make_log(rows), 4_000)
+    assert "collect_list" not in history._jdf.queryExecution().optimizedPlan().toString()
+    want = {r["seq"]: r["cells"] for r in history.collect()}
+    assert sum(sum(c) for c in want[59].values()) == 60
+    # Records that come in many small batches give the same.
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "5")
+    try:
+        assert {r["seq"]: r["cells"] for r in history.select("*").collect()} == want
+    finally:
+        spark.conf.set(size, before)
